@@ -13,7 +13,6 @@ import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ROOT_NAME = "carecount"
 
@@ -63,17 +62,13 @@ def read_json_record(spark: SparkSession, path: str) -> dict | None:
     return json.loads(rows[0]["value"]) if rows else None
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def materialized(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder ``path`` and read it back.
 
-    Used before iterative work (model fits) so that a lost executor costs a
-    re-read of checkpoint files, not a replay of every upstream shuffle.
+    Used before iterative work (model fits): the lineage is cut, a lost
+    executor costs a re-read of files instead of a replay of every upstream
+    shuffle, and each pass scans only the columns it needs.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    return df.checkpoint(eager=True)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)
