@@ -232,3 +232,64 @@ def overview(visits: DataFrame, start: date | None = None, end: date | None = No
         F.col("by_age").cast("map<string,bigint>").alias("by_age"),
         top.alias("top_regions"),
     )
+
+
+def display_labels(visits: DataFrame, facilities: DataFrame, services: DataFrame) -> DataFrame:
+    """Human-readable labels of each visit row, from the row and its facility and service.
+
+    Missing dimension rows give null facility or service labels; the fact
+    rows are never dropped (left joins).
+    """
+    fac = facilities.select(
+        "facility_id",
+        F.concat(F.col("facility_name"), F.lit(" (Nivel "), F.col("facility_level"), F.lit(")")).alias(
+            "facility_label"
+        ),
+    )
+    svc = services.select(
+        "service_id",
+        F.when(
+            blank_to_null("service_category").isNull(), F.col("service_name")
+        ).otherwise(
+            F.concat(F.col("service_name"), F.lit(" ("), F.col("service_category"), F.lit(")"))
+        ).alias("service_label"),
+    )
+    rows = lookup(visits, fac, "facility_id", "left")
+    rows = lookup(rows, svc, "service_id", "left", fixed_size=True)
+    location = F.concat_ws(", ", blank_to_null("district"), blank_to_null("province"), blank_to_null("region"))
+    has_period = F.col("year").isNotNull() & F.col("month").isNotNull()
+    return rows.select(
+        "visit_id",
+        F.when(has_period, F.format_string("%02d/%d", F.col("month"), F.col("year"))).alias("period_label"),
+        F.concat_ws(", ", F.col("sex"), F.col("age_group")).alias("demographic_label"),
+        blank_to_null(location).alias("location_label"),
+        "facility_label",
+        "service_label",
+        F.concat(
+            F.lit("Atención id: "), F.col("visit_id").cast("string"), F.lit(" en "),
+            F.col("month").cast("string"), F.lit("/"), F.col("year").cast("string"),
+        ).alias("record_label"),
+    )
+
+
+# A row loaded this many months or more after its period counts as late.
+LATE_AFTER_MONTHS = 2
+
+
+def late_loads(visits: DataFrame, late_after: int = LATE_AFTER_MONTHS) -> DataFrame:
+    """Per stored (year, month): rows and visits, and how many arrived late.
+
+    The lag of a row is the number of calendar months from its period to the
+    month of its ``created_at``. Late rows make earlier months' totals move
+    after they were first reported, which is why the streaming totals keep
+    no watermark.
+    """
+    lag = (F.year("created_at") * 12 + F.month("created_at")) - (F.col("year") * 12 + F.col("month"))
+    late = lag >= late_after
+    return visits.groupBy("year", "month").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        total_visits(),
+        F.count_if(late).cast("long").alias("late_rows"),
+        F.coalesce(F.sum(F.when(late, F.col("visit_count"))), F.lit(0)).cast("long").alias("late_visits"),
+        F.max(lag).cast("int").alias("max_lag_months"),
+    )

@@ -82,6 +82,15 @@ def top_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe.top_regions(_visits(spark, tables_dir))
 
 
+def late_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return describe.late_loads(_visits(spark, tables_dir))
+
+
+def display_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = read_star(spark, tables_dir)
+    return describe.display_labels(star.visits, star.facilities, star.services)
+
+
 # Filters and search
 
 
