@@ -26,17 +26,15 @@ def drop_duplicate_rows(visits: DataFrame) -> DataFrame:
     """Keep one row per group of rows equal on every data column.
 
     The kept row is the one with the smallest ``visit_id``, with its own
-    ``created_at``. Null equals null. Grouping is partial in every task, so
+    ``created_at``. Null equals null. Both aggregates have fixed-width
+    buffers, so the grouping is a partial hash aggregate in every task and
     repeated rows collapse before the shuffle.
     """
     kept = visits.groupBy(*VISIT_DATA_COLUMNS).agg(
-        F.min(F.struct("visit_id", "created_at")).alias("_first")
+        F.min("visit_id").alias("visit_id"),
+        F.min_by("created_at", "visit_id").alias("created_at"),
     )
-    return kept.select(
-        F.col("_first.visit_id").alias("visit_id"),
-        *VISIT_DATA_COLUMNS,
-        F.col("_first.created_at").alias("created_at"),
-    ).select(*VISIT_COLUMNS)
+    return kept.select(*VISIT_COLUMNS)
 
 
 def keep_valid_ranges(visits: DataFrame, years: tuple[int, int] = FACT_YEARS) -> DataFrame:

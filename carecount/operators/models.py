@@ -100,17 +100,19 @@ def build_feature_set(
     Encoders are fitted on all training rows, test rows included.
     """
     rows = training_table(visits, plans, facilities, services)
-    history = series_history(rows)
     calendar = DemandCalendar()
-    prepared = calendar.transform(history)
+    # The encoders read only category columns and the count, so they are
+    # fitted on the training rows, not on the output of the series windows.
+    categories = calendar.transform(rows)
     target = TargetMeanEncoder(
         inputCols=list(TARGET_ENCODED),
         outputCols=[encoded_name(c) for c in TARGET_ENCODED],
         labelCol="visit_count",
-    ).fit(prepared)
+    ).fit(categories)
     ordinal = OrdinalEncoder(
         inputCols=list(LABEL_ENCODED), outputCols=[encoded_name(c) for c in LABEL_ENCODED]
-    ).fit(prepared)
+    ).fit(categories)
+    prepared = calendar.transform(series_history(rows))
     encoded = ordinal.transform(target.transform(prepared))
     table = encoded.select(
         "visit_id",
