@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from carecount.functions.age import age_category
 from carecount.functions.calendar import month_start, peak_season, quarter, semester
-from carecount.functions.hashing import salted_hash, uniform_draw
+from carecount.functions.hashing import HASH_RANGE, salted_hash, uniform_draw
 from carecount.functions.text import blank_to_null
 from carecount.operators.lookup import lookup
 from carecount.schemas import SERIES_KEY
@@ -225,16 +225,30 @@ def auto_sample_size(total: int) -> int | None:
     return None
 
 
-def sample_rows(rows: DataFrame, n: int | None = None, auto: bool = True) -> DataFrame:
+def sample_rows(rows: DataFrame, n: int | None = None, auto: bool = True, slack: float = 1.1) -> DataFrame:
     """A seeded uniform sample: the ``n`` rows with the smallest draw of their id.
 
     With no ``n`` the size follows the table size (``auto_sample_size``).
-    The cut is a top-k by (draw, id): each task keeps at most ``n`` rows, so
-    the result does not depend on partitioning or on the run.
+    The draw is a hash of the id, so the result does not depend on
+    partitioning or on the run. Rows whose draw is above a threshold that
+    keeps about ``slack * n`` rows are dropped in the scan tasks first; the
+    exact cut (smallest draws, ties to the smaller id) then runs on those
+    alone. When fewer than ``n`` rows pass the threshold it is doubled, so
+    the cut is always exact.
     """
-    if n is None and auto:
-        n = auto_sample_size(rows.count())
+    if n is None and not auto:
+        return rows
+    total = rows.count()
     if n is None:
+        n = auto_sample_size(total)
+    if n is None or n >= total:
         return rows
     draw = salted_hash(SAMPLE_SALT, "visit_id")
-    return rows.withColumn("_draw", draw).orderBy("_draw", "visit_id").limit(n).drop("_draw")
+    share = min(1.0, slack * n / total)
+    while True:
+        threshold = int(share * HASH_RANGE)
+        kept = rows.withColumn("_draw", draw).where(F.col("_draw") < threshold)
+        if share >= 1.0 or kept.count() >= n:
+            break
+        share = min(1.0, share * 2)
+    return kept.orderBy("_draw", "visit_id").limit(n).drop("_draw")

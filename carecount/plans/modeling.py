@@ -30,14 +30,14 @@ def _feature_set(spark: SparkSession, tables_dir: str) -> md.FeatureSet:
     return md.build_feature_set(star.visits, star.plans, star.facilities, star.services)
 
 
-def _fit_ready(spark: SparkSession, tables_dir: str) -> md.FeatureSet:
+def _fit_ready(spark: SparkSession, tables_dir: str, purpose: str) -> md.FeatureSet:
     """The feature set with its table materialised in the shared checkpoint folder.
 
     Model fits pass over the table many times; reading checkpoint files keeps
     each pass from replaying the series windows and dimension joins.
     """
     features = _feature_set(spark, tables_dir)
-    table = store.materialized(features.table, store.work_dir(spark, tables_dir, "features"))
+    table = store.materialized(features.table, store.work_dir(spark, tables_dir, "features", purpose))
     return md.FeatureSet(table, features.stages)
 
 
@@ -167,7 +167,7 @@ def prepare_one_hot(spark: SparkSession, tables_dir: str, test_size: float = 0.2
 
 
 def _train(spark: SparkSession, tables_dir: str, model_type: str) -> DataFrame:
-    features = _fit_ready(spark, tables_dir)
+    features = _fit_ready(spark, tables_dir, model_type)
     model = md.fit_model(model_type, features)
     return md.predictions(model, features.table).select("visit_id", "split", "prediction")
 
@@ -193,7 +193,7 @@ def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def poisson_fit_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = md.fit_model("poisson", _fit_ready(spark, tables_dir))
+    model = md.fit_model("poisson", _fit_ready(spark, tables_dir, "poisson_fit_stats"))
     stats = md.poisson_fit_stats(model)
     return spark.createDataFrame(
         [(stats["rows"], stats["aic"], stats["pseudo_r2"])], "rows bigint, aic double, pseudo_r2 double"
@@ -201,7 +201,7 @@ def poisson_fit_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, tables_dir: str, max_rows: int | None = None) -> DataFrame:
-    return md.cross_validate(_fit_ready(spark, tables_dir), 5, max_rows)
+    return md.cross_validate(_fit_ready(spark, tables_dir, "cross_validate"), 5, max_rows)
 
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,7 +228,7 @@ def model_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def persist_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit, save and reload each model type; score valid scenarios with both copies."""
-    shared = _fit_ready(spark, tables_dir)
+    shared = _fit_ready(spark, tables_dir, "persist_model")
     table = shared.table
     folder = store.work_dir(spark, tables_dir, "persisted_models")
     scenarios = read_table(spark, tables_dir, "scenarios")
