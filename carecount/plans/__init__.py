@@ -1,4 +1,4 @@
-"""Jobs of (spark, tables_dir) and the reference SQL of the queries SQL can state.
+"""Jobs of (spark, tables_dir) and the expected-result SQL of the queries SQL can state.
 
 Each ``<query>.sql`` file beside these modules states, over the tables
 registered as views under their own names, what the job of that name
@@ -10,8 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Reference SQL of each query that has one, by query name."""
+def expected_sql() -> dict[str, str]:
+    """Expected-result SQL of each query that has one, by query name."""
     folder = resources.files(__name__)
     return {
         entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")

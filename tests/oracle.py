@@ -1,4 +1,4 @@
-"""Compare Spark job results with their reference SQL run in DuckDB."""
+"""Compare Spark job results with their expected-result SQL run in DuckDB."""
 
 from __future__ import annotations
 
