@@ -60,6 +60,10 @@ DEFAULT_PARAMS = {
         "featureSubsetStrategy": "sqrt",
         "bootstrap": True,
         "seed": 42,
+        # Execution settings only: keep each row's tree node between levels and
+        # split more nodes per pass over the data. The fitted forest is the same.
+        "cacheNodeIds": True,
+        "maxMemoryInMB": 1024,
     },
     "gradient_boosting": {
         "maxIter": 100,

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from carecount.operators import clean
 from carecount.operators import features as fe
@@ -38,7 +39,7 @@ def _fit_ready(spark: SparkSession, tables_dir: str, purpose: str) -> md.Feature
     """
     features = _feature_set(spark, tables_dir)
     table = store.materialized(features.table, store.work_dir(spark, tables_dir, "features", purpose))
-    return md.FeatureSet(table, features.stages)
+    return md.FeatureSet(table.persist(StorageLevel.MEMORY_AND_DISK), features.stages)
 
 
 def models_dir(spark: SparkSession, tables_dir: str) -> str:

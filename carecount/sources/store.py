@@ -69,6 +69,13 @@ def materialized(df: DataFrame, path: str) -> DataFrame:
     executor costs a re-read of files instead of a replay of every upstream
     shuffle, and each pass scans only the columns it needs.
     """
+    spark = df.sparkSession
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    back = spark.read.parquet(path)
+    parallelism = spark.sparkContext.defaultParallelism
+    if back.rdd.getNumPartitions() < parallelism:
+        # Fewer file splits than cores only happens for a small table; spread
+        # it so that every pass keeps all cores busy.
+        back = back.repartition(parallelism)
+    return back
 
