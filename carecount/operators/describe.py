@@ -293,3 +293,25 @@ def late_loads(visits: DataFrame, late_after: int = LATE_AFTER_MONTHS) -> DataFr
         F.coalesce(F.sum(F.when(late, F.col("visit_count"))), F.lit(0)).cast("long").alias("late_visits"),
         F.max(lag).cast("int").alias("max_lag_months"),
     )
+
+
+def facility_share(visits: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Each facility's total visits, its share of all visits and its rank.
+
+    Facts are aggregated per facility first; the ranking window then runs
+    over one row per facility (a dimension-sized set), and the grand total
+    is a scalar subquery over the same per-facility rows. Facilities without
+    a dimension row keep a null code and name.
+    """
+    per_facility = visits.groupBy("facility_id").agg(total_visits())
+    grand = per_facility.select(F.sum("total_visits")).scalar()
+    named = lookup(per_facility, facilities.select("facility_id", "facility_code", "facility_name"), "facility_id", "left")
+    rank = F.row_number().over(Window.orderBy(F.desc("total_visits"), F.asc("facility_id")))
+    return named.select(
+        "facility_id",
+        "facility_code",
+        "facility_name",
+        "total_visits",
+        F.when(grand != 0, F.col("total_visits") / grand).alias("share"),
+        rank.cast("int").alias("rank"),
+    )

@@ -82,6 +82,11 @@ def top_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe.top_regions(_visits(spark, tables_dir))
 
 
+def facility_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    star = read_star(spark, tables_dir)
+    return describe.facility_share(star.visits, star.facilities)
+
+
 def late_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe.late_loads(_visits(spark, tables_dir))
 
