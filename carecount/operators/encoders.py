@@ -31,11 +31,21 @@ from carecount.functions.calendar import peak_season, quarter, semester
 NULL_TEXT = "None"
 
 
+# Largest fitted map broadcast with a hint; the entry count is known on the driver.
+MAX_BROADCAST_ENTRIES = 1_000_000
+
+
 def _map_join(df: DataFrame, key: F.Column, pairs: list, value_type: str, tag: str) -> DataFrame:
-    """Left-join ``df`` to a broadcast (key, value) table built from ``pairs``."""
+    """Left-join ``df`` to a (key, value) table built from ``pairs``.
+
+    The table has one row per fitted category, so it is broadcast whenever
+    its proven entry count is under the bound; the encoded rows never move.
+    """
     spark = df.sparkSession
     table = spark.createDataFrame(pairs, f"_k_{tag} string, _v_{tag} {value_type}")
-    return df.join(F.broadcast(table), key == F.col(f"_k_{tag}"), "left").drop(f"_k_{tag}")
+    if len(pairs) <= MAX_BROADCAST_ENTRIES:
+        table = F.broadcast(table)
+    return df.join(table, key == F.col(f"_k_{tag}"), "left").drop(f"_k_{tag}")
 
 
 class DemandCalendar(Transformer, DefaultParamsReadable, DefaultParamsWritable):
