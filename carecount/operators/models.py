@@ -161,14 +161,17 @@ def fit_model(model_type: str, features: FeatureSet, params: dict | None = None)
         raise ValueError(f"unknown model type {model_type!r}; use one of {MODEL_TYPES}")
     settings = {**DEFAULT_PARAMS[model_type], **(params or {})}
     table = features.table
-    train = table.where((F.col("split") == "train") & F.col("label").isNotNull())
+    complete = F.lit(True)
+    for c in FEATURES:
+        complete = complete & F.col(c).isNotNull()
+    train = table.where((F.col("split") == "train") & F.col("label").isNotNull() & complete)
     extra: dict = {}
     if model_type == "linear":
         scaler = PopulationScaler(
             inputCols=list(FEATURES), outputCols=[f"{c}_z" for c in FEATURES]
         ).fit(table)
         inputs = scaler.varying_outputs()
-        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
         estimator = LinearRegression(
             featuresCol="features", labelCol="label", solver="normal", regParam=0.0,
             elasticNetParam=0.0, fitIntercept=True, standardization=False, **settings,
@@ -178,7 +181,7 @@ def fit_model(model_type: str, features: FeatureSet, params: dict | None = None)
     elif model_type == "poisson":
         train = train.where(F.col("label") >= 0)
         inputs = _varying(train, list(FEATURES))
-        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
         estimator = GeneralizedLinearRegression(
             featuresCol="features", labelCol="label", family="poisson", link="log",
             regParam=0.0, fitIntercept=True, **settings,
@@ -196,7 +199,7 @@ def fit_model(model_type: str, features: FeatureSet, params: dict | None = None)
         stages = [assembler, fitted]
     else:
         inputs = list(FEATURES)
-        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
         cls = RandomForestRegressor if model_type == "random_forest" else GBTRegressor
         estimator = cls(featuresCol="features", labelCol="label", **settings)
         fitted = estimator.fit(assembler.transform(train))
@@ -207,9 +210,9 @@ def fit_model(model_type: str, features: FeatureSet, params: dict | None = None)
 def predictions(model: FittedModel, table: DataFrame) -> DataFrame:
     """(visit_id, split, label, prediction) for every row of the feature table."""
     scored = model.regression().transform(table)
-    return scored.select(
-        "visit_id", "split", "label", F.col("prediction").cast("double").alias("prediction")
-    )
+    raw = F.col("prediction").cast("double")
+    # A row with a missing feature assembles to NaN and has no prediction.
+    return scored.select("visit_id", "split", "label", F.when(~F.isnan(raw), raw).alias("prediction"))
 
 
 def split_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
