@@ -27,7 +27,7 @@ STEPS = 5
 #: Groups with fewer documents are estimated together.
 LEAST_GROUP = 200
 #: Squared distance beyond which a document is rejected.
-CUTOFF = 100.0
+CUTOFF = 200.0
 
 
 def text_statistics(documents: DataFrame) -> DataFrame:
