@@ -134,7 +134,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = 0.
         .limit(TRAINING_DOCUMENTS)
         .toPandas()
     )
-    rows = np.array(chosen["statistics"].tolist(), dtype=float).reshape(len(chosen), -1)
+    rows = np.array(chosen["statistics"].tolist(), dtype=float).reshape(len(chosen), len(statistics("")))
     trees = train(rows, chosen["label"].to_numpy(dtype=float))
 
     @F.pandas_udf("double")
