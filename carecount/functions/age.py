@@ -31,8 +31,8 @@ def age_category(col: Column | str) -> Column:
 def band_limits(col: Column | str) -> tuple[Column, Column]:
     """Lower and upper age of a band 'a-b' or 'a+'; null for any other text."""
     c = F.col(col) if isinstance(col, str) else col
-    closed = c.rlike(r"^[0-9]+-[0-9]+$")
-    open_ = c.rlike(r"^[0-9]+\+$")
+    closed = c.rlike(r"^[0-9]+-[0-9]+\z")
+    open_ = c.rlike(r"^[0-9]+\+\z")
     lo = F.when(closed | open_, F.regexp_extract(c, r"^([0-9]+)", 1).try_cast("int"))
     hi = F.when(closed, F.regexp_extract(c, r"-([0-9]+)$", 1).try_cast("int")).when(open_, F.lit(MAX_AGE))
     return lo, hi

@@ -89,7 +89,8 @@ class TargetMeanEncoder(Estimator, _TargetMeanParams, HasLabelCol, DefaultParams
             F.avg(label).alias("_mean"), *[F.grouping(c).alias(f"_g{i}") for i, c in enumerate(cols)]
         )
         rows = sets.collect()
-        overall = next(r["_mean"] for r in rows if all(r[f"_g{i}"] == 1 for i in range(len(cols))))
+        # An empty table may have no overall row.
+        overall = next((r["_mean"] for r in rows if all(r[f"_g{i}"] == 1 for i in range(len(cols)))), None)
         overall = float(overall) if overall is not None else 0.0
         means = {c: [] for c in cols}
         for r in rows:

@@ -16,6 +16,7 @@ import math
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
@@ -149,12 +150,6 @@ class FittedModel:
         return PipelineModel(stages=list(self.feature_stages) + list(self.stages))
 
 
-def _varying(df: DataFrame, cols: list[str]) -> list[str]:
-    """Columns that are not constant over ``df``."""
-    row = df.agg(*[F.stddev_pop(c).alias(c) for c in cols]).first()
-    return [c for c in cols if row[c] is not None and row[c] > 0]
-
-
 def fit_model(model_type: str, features: FeatureSet, params: dict | None = None) -> FittedModel:
     """Fit one model type on the train rows (non-null label) of ``features``."""
     if model_type not in DEFAULT_PARAMS:
@@ -180,13 +175,17 @@ def fit_model(model_type: str, features: FeatureSet, params: dict | None = None)
         stages = [scaler, assembler, fitted]
     elif model_type == "poisson":
         train = train.where(F.col("label") >= 0)
-        inputs = _varying(train, list(FEATURES))
+        # The fit has no penalty, so scaling leaves the predictions as they are; it lets the solver settle in few steps.
+        scaler = PopulationScaler(
+            inputCols=list(FEATURES), outputCols=[f"{c}_z" for c in FEATURES]
+        ).fit(train)
+        inputs = scaler.varying_outputs()
         assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
         estimator = GeneralizedLinearRegression(
             featuresCol="features", labelCol="label", family="poisson", link="log",
             regParam=0.0, fitIntercept=True, **settings,
         )
-        fitted = estimator.fit(assembler.transform(train))
+        fitted = estimator.fit(assembler.transform(scaler.transform(train)))
         summary = fitted.summary
         rank = len(inputs) + 1
         llf = rank - summary.aic / 2.0
@@ -196,7 +195,7 @@ def fit_model(model_type: str, features: FeatureSet, params: dict | None = None)
             "pseudo_r2": float(1.0 - llf / llnull) if llnull else None,
             "fit_rows": int(summary.numInstances),
         }
-        stages = [assembler, fitted]
+        stages = [scaler, assembler, fitted]
     else:
         inputs = list(FEATURES)
         assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
@@ -405,7 +404,7 @@ def model_catalog(spark: SparkSession, models_dir: str) -> DataFrame:
             rows.append((model_type, "disponible", m.get("r2_test"), m.get("rmse_test"), m.get("mae_test")))
         except ModelNotFound:
             rows.append((model_type, "no_encontrado", None, None, None))
-        except (AnalysisException, ValueError, KeyError, OSError):
+        except (AnalysisException, Py4JJavaError, ValueError, KeyError, OSError):
             rows.append((model_type, "error", None, None, None))
     df = spark.createDataFrame(
         [(i, *r) for i, r in enumerate(rows)],

@@ -77,7 +77,7 @@ def validate_facilities(facilities: DataFrame) -> DataFrame:
     """Facility rows against the facility rules, with the cleaned code and name."""
     code_bad = ~(
         _len("facility_code").between(MIN_CODE, FACILITY_CODE_WIDTH)
-        & F.col("facility_code").rlike("^[A-Za-z0-9]+$")
+        & F.col("facility_code").rlike(r"^[A-Za-z0-9]+\z")
     )
     stripped_name = strip("facility_name")
     name_bad = ~((_len("facility_name") <= FACILITY_NAME_WIDTH) & (F.length(stripped_name) >= MIN_NAME))

@@ -62,20 +62,21 @@ def read_json_record(spark: SparkSession, path: str) -> dict | None:
     return json.loads(rows[0]["value"]) if rows else None
 
 
-def materialized(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared folder ``path`` and read it back.
+#: Rows in one partition of a table that models are fitted on.
+FIT_PARTITION_ROWS = 50_000
+
+
+def materialized(df: DataFrame, path: str, key: str = "visit_id") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder ``path`` and read it back in a fixed layout.
 
     Used before iterative work (model fits): the lineage is cut, a lost
     executor costs a re-read of files instead of a replay of every upstream
-    shuffle, and each pass scans only the columns it needs.
+    shuffle, and each pass scans only the columns it needs. Tree learners draw
+    their samples partition by partition, so rows are dealt by ``key`` into a
+    number of partitions that the row count alone decides, and sorted there:
+    equal rows give equal models on any cluster.
     """
-    spark = df.sparkSession
     df.write.mode("overwrite").parquet(path)
-    back = spark.read.parquet(path)
-    parallelism = spark.sparkContext.defaultParallelism
-    if back.rdd.getNumPartitions() < parallelism:
-        # Fewer file splits than cores only happens for a small table; spread
-        # it so that every pass keeps all cores busy.
-        back = back.repartition(parallelism)
-    return back
-
+    back = df.sparkSession.read.parquet(path)
+    partitions = max(8, -(-back.count() // FIT_PARTITION_ROWS))
+    return back.repartition(partitions, key).sortWithinPartitions(key)

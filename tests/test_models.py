@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -145,3 +146,21 @@ def test_scoring_laws(spark, small_dir, feature_set):
     assert months.count() == 12 * valid
     joined = own.join(scenarios.select("scenario_id", F.col("month").alias("m")), "scenario_id").where(F.col("month") == F.col("m"))
     assert joined.where(F.abs(F.col("prediction") - F.col("p")) > 1e-9).count() == 0
+
+
+def test_only_the_bad_scenario_fails(spark, small_dir, feature_set, monkeypatch):
+    from carecount.operators import scoring
+
+    scenarios = read_table(spark, small_dir, "scenarios")
+    raw = {0: float("nan"), 1: 1e300, 2: 12.0}
+
+    def predicted(model, valid):
+        which = F.create_map(*[F.lit(x) for pair in raw.items() for x in pair])[F.col("scenario_id") % 3]
+        return valid.select("scenario_id", F.when(~F.isnan(which), which).alias("prediction"))
+
+    monkeypatch.setattr(scoring, "predict", predicted)
+    model = SimpleNamespace(rmse_test=1.0, model_type="linear")
+    rows = scoring.score_batch(model, scenarios).collect()
+    assert len(rows) == scenarios.count()
+    assert all((r["prediction"] is None) == (r["error"] is not None) for r in rows)
+    assert any(r["rounded_prediction"] == 12 for r in rows)

@@ -248,3 +248,23 @@ def test_scenario_validation(spark):
     bad = got[2]
     assert not bad["valid"]
     assert bad["errors"] == ["age_group", "facility_level", "month", "plan_name", "region", "sex", "year"]
+
+
+def test_a_final_line_break_is_no_part_of_a_code_or_band(spark):
+    from carecount.functions.age import band_limits
+
+    row = spark.createDataFrame([("18-29\n", "60+\n")], "a string, b string").select(
+        band_limits("a")[0].alias("closed"), band_limits("b")[0].alias("open")
+    ).first()
+    assert row["closed"] is None and row["open"] is None
+
+
+def test_fit_layout_does_not_depend_on_the_input_splits(spark):
+    from carecount.sources import store
+
+    def layout(splits):
+        table = spark.range(5000).withColumnRenamed("id", "visit_id").repartition(splits)
+        path = store.work_dir(spark, "layout", str(splits))
+        return store.materialized(table, path).rdd.glom().map(lambda rows: [r["visit_id"] for r in rows]).collect()
+
+    assert layout(1) == layout(7)
