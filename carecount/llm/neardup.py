@@ -5,8 +5,8 @@ posted under its coordinate-value pairs. A posting list is kept in the order of
 the coordinates that follow, so that the sets which agree on most of them stand
 side by side and long lists break up by themselves: a set is compared with its
 neighbours, never with a whole list. Pairs that agree on enough coordinates are
-confirmed on their full sets, best pairs first, and pairs that such links have
-already joined are skipped.
+confirmed on their full sets. Next neighbours are linked first, and the merge that
+looks further along the lists skips the pairs which those links have joined.
 """
 
 from __future__ import annotations
@@ -26,13 +26,13 @@ from carecount.llm.shared import read_documents, saved
 SHINGLE_WORDS = 5
 #: Least similarity of linked documents, in percent of the union.
 PERCENT = 75
-COORDINATES = 32
-#: Every second coordinate starts a posting list.
+#: Minimum hashes of a set. Their last bytes are compared; two sets of similarity 0.75 share 72 on average.
+COORDINATES = 96
+#: Coordinates that a pair must share to be confirmed; one in 20,000 pairs of similarity 0.75 shares fewer.
+LEAST_SHARED = 56
+#: Posting lists, each for the values of one coordinate and ordered by coordinates that no other list uses.
 POSTINGS = 16
-#: Coordinates that a pair must share to be confirmed; two sets of similarity 0.75 share 24 on average.
-LEAST_SHARED = 15
-#: Coordinates shared by neighbours that are as good as linked; nearer ones stand for those behind them.
-SURE_SHARED = 29
+ORDERED = COORDINATES // POSTINGS
 NEIGHBOURS = 16
 #: Rounds in which each group confirms its best pair only, before all open pairs are confirmed.
 BEST_FIRST_ROUNDS = 2
@@ -70,57 +70,55 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mixed)
 
 
-def signature(sets: np.ndarray) -> bytes:
-    """The minimum of each coordinate's hash over a set, 32 bits each."""
+def signature(sets: np.ndarray) -> tuple[bytes, bytes]:
+    """The minimum of each coordinate's hash over a set, with 32 bits each and with 8 bits each."""
     least = np.full(COORDINATES, 2**64 - 1, np.uint64)
     for start in range(0, len(sets), 4096):
         least = np.minimum(least, (sets[None, start : start + 4096] * FACTORS[:, None]).min(axis=1))
-    return (least >> np.uint64(32)).astype(">u4").tobytes()
+    least = (least >> np.uint64(32)).astype(">u4")
+    return least.tobytes(), least.astype(np.uint8).tobytes()
 
 
 def _signatures(documents: DataFrame) -> DataFrame:
-    @F.pandas_udf("n_shingles long, set_id binary, signature binary")
+    @F.pandas_udf("n_shingles long, set_id binary, posted binary, signature binary")
     def signed(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             found = shingles(text)
-            rows.append((len(found), blake2b(found.tobytes(), digest_size=16).digest(), signature(found)))
-        return pd.DataFrame(rows, columns=["n_shingles", "set_id", "signature"])
+            rows.append((len(found), blake2b(found.tobytes(), digest_size=16).digest(), *signature(found)))
+        return pd.DataFrame(rows, columns=["n_shingles", "set_id", "posted", "signature"])
 
     return saved(documents.select("doc_id", signed("text").alias("set")).select("doc_id", "set.*"), "signatures")
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs ``a, b, shared`` of neighbours in the posting lists that share enough coordinates."""
-    step = 4 * COORDINATES // POSTINGS
-    turned = F.concat(F.expr(f"substring(signature, 1 + {step} * list)"), F.expr(f"substring(signature, 1, {step} * list)"))
-    posted = sets.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(POSTINGS - 1))).alias("list"))
+def _candidates(sets: DataFrame, reach: int) -> DataFrame:
+    """Pairs ``a, b, shared`` of sets up to ``reach`` places apart in a posting list that share enough coordinates.
+
+    Sets of one ``group`` are linked already, so the merge skips their pairs.
+    """
+    number = F.explode(F.sequence(F.lit(0), F.lit(POSTINGS - 1))).alias("list")
+    posted = sets.select(number, "*").withColumn("posted", F.expr(f"substring(posted, 1 + {4 * ORDERED} * list, {4 * ORDERED})"))
+    order = ["list", "posted", "signature", "doc_id"]
     # The range bounds may fall inside a list; each pair has its other lists to meet in.
-    lists = posted.select("list", turned.alias("turned"), "doc_id").repartitionByRange("list", "turned", "doc_id").sortWithinPartitions(
-        "list", "turned", "doc_id"
-    )
+    lists = posted.select(*order, "group").repartitionByRange(*order).sortWithinPartitions(*order)
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before = None
         for batch in batches:
             rows = batch if before is None else pd.concat([before, batch], ignore_index=True)
-            fresh = 0 if before is None else len(before)
-            before = rows.tail(NEIGHBOURS)
-            ids, lists = rows["doc_id"].to_numpy(), rows["list"].to_numpy()
-            values = np.frombuffer(b"".join(rows["turned"]), ">u4").reshape(len(rows), COORDINATES).astype(np.uint32)
-            run = np.zeros(len(rows), np.int64)
-            for back in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
-                one, two = values[:-back], values[back:]
-                shared = (one == two).sum(axis=1)
-                if back == 1:
-                    run[1:] = np.cumsum(shared < SURE_SHARED)
-                    wanted = shared >= LEAST_SHARED
-                else:
-                    wanted = (shared >= LEAST_SHARED) & (run[:-back] != run[back:])
-                wanted &= (lists[:-back] == lists[back:]) & (one[:, 0] == two[:, 0])
-                wanted[: max(0, fresh - back)] = False
-                a, b = ids[:-back][wanted], ids[back:][wanted]
-                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "shared": shared[wanted]})
+            known = 0 if before is None else len(before)
+            before = rows.tail(reach)
+            ids, groups, lists = (rows[name].to_numpy() for name in ("doc_id", "group", "list"))
+            posted = np.frombuffer(b"".join(rows["posted"]), ">u4")[::ORDERED]
+            values = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), COORDINATES)
+            for back in range(1, min(reach, len(rows) - 1) + 1):
+                met = (lists[:-back] == lists[back:]) & (posted[:-back] == posted[back:]) & (groups[:-back] != groups[back:])
+                met[: max(0, known - back)] = False
+                one = np.flatnonzero(met)
+                shared = (values[one] == values[one + back]).sum(axis=1)
+                one, shared = one[shared >= LEAST_SHARED], shared[shared >= LEAST_SHARED]
+                a, b = ids[one], ids[one + back]
+                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "shared": shared})
 
     pairs = lists.mapInPandas(neighbours, "a long, b long, shared int")
     return saved(pairs.distinct(), "candidate-pairs")
@@ -160,32 +158,47 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return met.select("a", "b", "text").mapInPandas(compare, "a long, b long")
 
 
-def _links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Confirmed pairs that connect everything the candidate pairs can connect."""
+def _texts(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``doc_id, text`` of every document in a pair."""
     members = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = saved(documents.select("doc_id", "text").join(saved(members, "candidates"), "doc_id", "left_semi"), "candidate-texts")
-    links, open_pairs = None, pairs
-    for number in range(BEST_FIRST_ROUNDS + 1):
-        chosen = open_pairs.select("a", "b")
-        if number < BEST_FIRST_ROUNDS:
-            ends = open_pairs if number else open_pairs.withColumns({"group_a": F.col("a"), "group_b": F.col("b")})
-            best = F.max_by(F.struct("a", "b"), F.struct("shared", -F.col("a"), -F.col("b"))).alias("pair")
-            sides = ends.select(F.col("group_a").alias("g"), "a", "b", "shared").union(ends.select("group_b", "a", "b", "shared"))
-            chosen = sides.groupBy("g").agg(best).select("pair.*").distinct()
-        chosen = saved(chosen, "chosen-pairs")
+    return saved(documents.select("doc_id", "text").join(saved(members, "candidates"), "doc_id", "left_semi"), "candidate-texts")
+
+
+def _grouped(rows: DataFrame, links: DataFrame, ends: dict[str, str]) -> DataFrame:
+    """``rows`` with the group that links give each id; ``ends`` maps id columns to the new ones."""
+    group = saved(components(links), "groups")
+    for end, name in ends.items():
+        named = group.select(F.col("node").alias(end), F.col("component").alias(name))
+        rows = rows.join(named, end, "left").withColumn(name, F.coalesce(name, end))
+    return rows
+
+
+def _nearest_links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Confirmed pairs that connect everything the candidate pairs can connect."""
+    texts = _texts(documents, pairs)
+    links, open_pairs = None, pairs.withColumns({"group_a": F.col("a"), "group_b": F.col("b")})
+    for _ in range(BEST_FIRST_ROUNDS):
+        best = F.max_by(F.struct("a", "b"), F.struct("shared", -F.col("a"), -F.col("b"))).alias("pair")
+        sides = open_pairs.select(F.col("group_a").alias("g"), "a", "b", "shared").union(open_pairs.select("group_b", "a", "b", "shared"))
+        chosen = saved(sides.groupBy("g").agg(best).select("pair.*").distinct(), "chosen-pairs")
         found = saved(_confirmed(chosen, texts), "confirmed-pairs")
         links = found if links is None else links.union(found)
-        if number == BEST_FIRST_ROUNDS:
-            return links
-        group = saved(components(links), "groups")
         rest = open_pairs.select("a", "b", "shared").join(chosen, ["a", "b"], "left_anti")
-        for end in ("a", "b"):
-            named = group.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-            rest = rest.join(named, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
-        open_pairs = saved(rest.where("group_a != group_b"), "open-pairs")
+        open_pairs = saved(_grouped(rest, links, {"a": "group_a", "b": "group_b"}).where("group_a != group_b"), "open-pairs")
         if open_pairs.isEmpty():
             return links
-    return links
+    return links.union(saved(_confirmed(open_pairs.select("a", "b"), texts), "confirmed-pairs"))
+
+
+def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """Confirmed pairs of similar sets, enough to connect each group of them.
+
+    Next neighbours come first. They join most of a large group, which then costs
+    no more pairs when all sets are compared with those further along the lists.
+    """
+    near = _nearest_links(documents, _candidates(sets.withColumn("group", F.col("doc_id")), 1))
+    far = _candidates(_grouped(sets, near, {"doc_id": "group"}), NEIGHBOURS)
+    return near.union(saved(_confirmed(far.select("a", "b"), _texts(documents, far)), "confirmed-pairs"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -199,9 +212,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     signed = _signatures(documents)
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     first = saved(filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "distinct-sets")
-    sets = filled.join(first, (filled["doc_id"] == first["first_id"]) & (filled["set_id"] == first["set_id"])).select("doc_id", "signature")
-    pairs = _candidates(sets.dropDuplicates(["doc_id"]))
-    group = saved(components(_links(documents, pairs)), "groups").select(F.col("node").alias("first_id"), "component")
+    sets = filled.join(first, (filled["doc_id"] == first["first_id"]) & (filled["set_id"] == first["set_id"])).select("doc_id", "posted", "signature")
+    links = _links(documents, saved(sets.dropDuplicates(["doc_id"]), "posted-sets"))
+    group = saved(components(links), "groups").select(F.col("node").alias("first_id"), "component")
     known = first.join(group, "first_id", "left").select("set_id", F.coalesce("component", "first_id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
     return (
