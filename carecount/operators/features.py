@@ -216,6 +216,10 @@ def fold_column(id_col: str = "visit_id", folds: int = 5) -> Column:
     return (salted_hash(FOLD_SALT, id_col) % folds).cast("int")
 
 
+#: Ranges of draws that are counted to find where a sample ends.
+SAMPLE_RANGES = 2**16
+
+
 def auto_sample_size(total: int) -> int | None:
     """Rows kept by the automatic sample: 800,000 above 2M, 500,000 above 1M, else all."""
     if total > 2_000_000:
@@ -225,30 +229,30 @@ def auto_sample_size(total: int) -> int | None:
     return None
 
 
-def sample_rows(rows: DataFrame, n: int | None = None, auto: bool = True, slack: float = 1.1) -> DataFrame:
+def sample_rows(rows: DataFrame, n: int | None = None, auto: bool = True) -> DataFrame:
     """A seeded uniform sample: the ``n`` rows with the smallest draw of their id.
 
     With no ``n`` the size follows the table size (``auto_sample_size``).
     The draw is a hash of the id, so the result does not depend on
-    partitioning or on the run. Rows whose draw is above a threshold that
-    keeps about ``slack * n`` rows are dropped in the scan tasks first; the
-    exact cut (smallest draws, ties to the smaller id) then runs on those
-    alone. When fewer than ``n`` rows pass the threshold it is doubled, so
-    the cut is always exact.
+    partitioning or on the run. Counts of ``SAMPLE_RANGES`` equal ranges of
+    draws tell which range holds the last row of the sample. The ranges before
+    it are kept by a filter, and only that one is sorted (ties to the smaller id).
     """
     if n is None and not auto:
         return rows
-    total = rows.count()
+    drawn = rows.withColumn("_draw", salted_hash(SAMPLE_SALT, "visit_id"))
+    width = HASH_RANGE // SAMPLE_RANGES
+    counts = drawn.groupBy(F.floor(F.col("_draw") / width).alias("range")).agg(F.count(F.lit(1)).alias("rows")).orderBy("range").collect()
+    total = sum(row["rows"] for row in counts)
     if n is None:
         n = auto_sample_size(total)
     if n is None or n >= total:
         return rows
-    draw = salted_hash(SAMPLE_SALT, "visit_id")
-    share = min(1.0, slack * n / total)
-    while True:
-        threshold = int(share * HASH_RANGE)
-        kept = rows.withColumn("_draw", draw).where(F.col("_draw") < threshold)
-        if share >= 1.0 or kept.count() >= n:
+    before = 0
+    for row in counts:
+        if before + row["rows"] > n:
             break
-        share = min(1.0, share * 2)
-    return kept.orderBy("_draw", "visit_id").limit(n).drop("_draw")
+        before += row["rows"]
+    start = row["range"] * width
+    last = drawn.where(F.col("_draw").between(start, start + width - 1)).orderBy("_draw", "visit_id").limit(n - before)
+    return drawn.where(F.col("_draw") < start).union(last).drop("_draw")
