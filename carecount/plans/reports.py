@@ -15,40 +15,56 @@ from carecount.operators import clean, describe, search, validate
 from carecount.sources.tables import read_star, read_table
 
 
-def _visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "visits")
+def _visits(spark: SparkSession, tables_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Fact rows, of the months that overlap [start, end] if either is given."""
+    visits = read_table(spark, tables_dir, "visits")
+    if start is None and end is None:
+        return visits
+    return search.filter_period(visits, start or date.min, end or date.max)
 
 
 # Descriptive reports
 
 
-def visit_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return describe.visit_totals(_visits(spark, tables_dir))
+def visit_totals(
+    spark: SparkSession, tables_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    return describe.visit_totals(_visits(spark, tables_dir, start, end))
 
 
-def visits_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return describe.visits_by_sex(_visits(spark, tables_dir))
+def visits_by_sex(
+    spark: SparkSession, tables_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    return describe.visits_by_sex(_visits(spark, tables_dir, start, end))
 
 
-def visits_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return describe.visits_by_age(_visits(spark, tables_dir))
+def visits_by_age(
+    spark: SparkSession, tables_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    return describe.visits_by_age(_visits(spark, tables_dir, start, end))
 
 
-def demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return describe.demographics(_visits(spark, tables_dir))
+def demographics(
+    spark: SparkSession, tables_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    return describe.demographics(_visits(spark, tables_dir, start, end))
 
 
-def visits_by_region(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
-    return describe.visits_by_region(_visits(spark, tables_dir), limit)
+def visits_by_region(
+    spark: SparkSession, tables_dir: str, limit: int = 10, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    return describe.visits_by_region(_visits(spark, tables_dir, start, end), limit)
 
 
 def approx_visits_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe.approx_visits_by_region(_visits(spark, tables_dir))
 
 
-def visits_by_service(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
+def visits_by_service(
+    spark: SparkSession, tables_dir: str, limit: int = 10, start: date | None = None, end: date | None = None
+) -> DataFrame:
     return describe.visits_by_service(
-        _visits(spark, tables_dir), read_table(spark, tables_dir, "services"), limit
+        _visits(spark, tables_dir, start, end), read_table(spark, tables_dir, "services"), limit
     )
 
 
@@ -56,16 +72,22 @@ def approx_median_visit_count(spark: SparkSession, tables_dir: str) -> DataFrame
     return describe.approx_median_visit_count(_visits(spark, tables_dir))
 
 
-def trend_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return describe.trend(_visits(spark, tables_dir), "mes")
+def trend_monthly(
+    spark: SparkSession, tables_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    return describe.trend(_visits(spark, tables_dir, start, end), "mes")
 
 
-def trend_quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return describe.trend(_visits(spark, tables_dir), "trimestre")
+def trend_quarterly(
+    spark: SparkSession, tables_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    return describe.trend(_visits(spark, tables_dir, start, end), "trimestre")
 
 
-def trend_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return describe.trend(_visits(spark, tables_dir), "año")
+def trend_yearly(
+    spark: SparkSession, tables_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    return describe.trend(_visits(spark, tables_dir, start, end), "año")
 
 
 def overview(

@@ -11,9 +11,11 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from carecount.functions.hashing import salted_hash
 from carecount.operators import clean, describe, features, load, scoring, search, validate
 from carecount.operators.encoders import OrdinalEncoder, PopulationScaler, TargetMeanEncoder
 from carecount.operators.models import split_metrics
+from carecount.plans import reports
 from carecount.sources.extract import read_extract
 from carecount.schemas import (
     EXTRACT_SCHEMA,
@@ -268,3 +270,26 @@ def test_fit_layout_does_not_depend_on_the_input_splits(spark):
         return store.materialized(table, path).rdd.glom().map(lambda rows: [r["visit_id"] for r in rows]).collect()
 
     assert layout(1) == layout(7)
+
+
+def test_sample_keeps_the_smallest_draws(spark):
+    rows = spark.range(1000).selectExpr("id DIV 10 AS visit_id")
+    draws = rows.select(salted_hash(features.SAMPLE_SALT, "visit_id").alias("draw"), "visit_id").collect()
+    for n in (0, 10, 15, 999):
+        found = features.sample_rows(rows, n).collect()
+        assert sorted(r.visit_id for r in found) == sorted(i for _, i in sorted(map(tuple, draws))[:n])
+
+
+def test_partial_rows_may_leave_fields_out(spark):
+    rows = spark.createDataFrame([(1, None, None), (2, "no such plan", None)], "plan_id int, plan_name string, plan_description string")
+    assert as_dict(validate.validate_plans(rows, partial=True), "plan_id", "valid") == {1: True, 2: False}
+    assert as_dict(validate.validate_plans(rows), "plan_id", "valid") == {1: False, 2: False}
+
+
+def test_reports_take_a_date_range(spark, small_dir):
+    months = {r.period: r.total_visits for r in reports.trend_monthly(spark, small_dir).collect()}
+    first, last = min(months), max(months)
+    start = datetime.date(int(last[:4]), int(last[5:7]), 1)
+    assert {r.period for r in reports.trend_monthly(spark, small_dir, start=start).collect()} == {last}
+    until = reports.visit_totals(spark, small_dir, end=datetime.date(int(first[:4]), int(first[5:7]), 1)).first()
+    assert until.total_visits == months[first]
