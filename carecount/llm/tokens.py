@@ -12,7 +12,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import pandas as pd
 import regex
@@ -54,16 +54,21 @@ class TokenLengths(dict):
     def __reduce__(self):
         return TokenLengths, (self.definition, self.frequent)
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """Held here, since finding it by its long definition costs more than encoding a word."""
+        return _tokenizer(self.definition)
+
     def __missing__(self, piece: str) -> int:
         if len(self) >= WORKER_ENTRIES:
             self.clear()
             self.update(self.frequent)
-        length = self[piece] = len(_tokenizer(self.definition).encode(piece, add_special_tokens=False).ids)
+        length = self[piece] = len(self.tokenizer.encode(piece, add_special_tokens=False).ids)
         return length
 
     def added(self) -> re.Pattern | None:
         """Matches the strings that the tokenizer takes out of a text before anything else."""
-        strings = sorted((t.content for t in _tokenizer(self.definition).get_added_tokens_decoder().values()), key=len)
+        strings = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len)
         return re.compile("|".join(map(re.escape, reversed(strings)))) if strings else None
 
     def count(self, texts: pd.Series) -> list[int]:
