@@ -162,6 +162,42 @@ def trend(visits: DataFrame, grain: str = "mes") -> DataFrame:
     )
 
 
+def period_reports(visits: DataFrame, services: DataFrame, unit_cost: float = UNIT_COST) -> DataFrame:
+    """Totals and cost per value of every report, with each region's distinct facilities.
+
+    Reports are region, sex, age_group and service, and the periods mes, trimestre
+    and año. Values are as stored, null among them; visits without a service row
+    count in all reports but service. Each visit enters every report in one scan,
+    and the shuffle carries totals per report, value and facility.
+    """
+    year, month = F.col("year"), F.col("month")
+    values = {
+        "region": F.col("region"),
+        "sex": F.col("sex"),
+        "age_group": F.col("age_group"),
+        "service": F.col("service_name"),
+        "mes": F.format_string("%d-%02d", year, month),
+        "trimestre": F.format_string("%d-Q%d", year, F.ceil(month / 3).cast("int")),
+        "año": year.cast("string"),
+    }
+    entries = F.array(*[F.struct(F.lit(name).alias("report"), value.alias("value")) for name, value in values.items()])
+    named = visits.join(services.select("service_id", "service_name"), "service_id", "left")
+    rows = named.select(F.explode(entries).alias("entry"), "visit_count", "facility_id").select("entry.*", "visit_count", "facility_id")
+    facility = F.when(F.col("report") == "region", F.col("facility_id"))
+    return (
+        rows.where("report != 'service' or value is not null")
+        .groupBy("report", "value")
+        .agg(total_visits(), F.count_distinct(facility).alias("facilities"))
+        .select(
+            "report",
+            "value",
+            "total_visits",
+            (F.col("total_visits") * F.lit(unit_cost)).alias("estimated_cost"),
+            F.when(F.col("report") == "region", F.col("facilities")).alias("facility_count"),
+        )
+    )
+
+
 def top_regions(visits: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` regions with the most visits, ranked; ties to the smaller region."""
     top = (

@@ -199,6 +199,26 @@ def series_history(
     return keyed_out.unionByName(unkeyed)
 
 
+def series_gaps(rows: DataFrame, key: tuple[str, ...] = SERIES_KEY) -> DataFrame:
+    """Months without rows between the first and the last month of each demand series.
+
+    ``previous_period`` and ``next_period`` are the months with rows around the gap.
+    Rows are reduced to the distinct months of their series before the window.
+    """
+    number = F.col("year").cast("long") * 12 + F.col("month") - 1
+    known = rows.where(F.col("month").between(1, 12)).dropna(subset=list(key))
+    months = known.select(*key, number.alias("previous")).distinct()
+    following = F.lead("previous").over(Window.partitionBy(*key).orderBy("previous"))
+    gaps = months.withColumn("next", following).where("next > previous + 1")
+    period = lambda n: F.format_string("%d-%02d", F.floor(F.col(n) / 12), F.col(n) % 12 + 1)
+    return gaps.withColumn("missing", F.explode(F.expr("sequence(previous + 1, next - 1)"))).select(
+        *key,
+        period("missing").alias("period"),
+        period("previous").alias("previous_period"),
+        period("next").alias("next_period"),
+    )
+
+
 def with_age_category(df: DataFrame) -> DataFrame:
     return df.withColumn("age_category", age_category("age_group"))
 

@@ -4,11 +4,13 @@ Each validator checks every row at once and adds a sorted ``errors`` array
 of the fields that break a rule, plus ``valid``. A null required field is
 tested explicitly, because a comparison with null is null, not false. With
 ``partial`` the rows are updates that name only the fields they change, and a
-null field passes.
+null field passes; ``keep`` names the columns that come back with the errors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,14 +54,14 @@ def _too_long(col: str, width: int) -> Column:
     return F.coalesce(_len(col) > width, F.lit(False))
 
 
-def _with_errors(df: DataFrame, key: str, checks: list[tuple[str, Column]], *extra: Column, partial: bool = False) -> DataFrame:
+def _with_errors(df: DataFrame, keep: Sequence[str], checks: list[tuple[str, Column]], *extra: Column, partial: bool = False) -> DataFrame:
     if partial:
         checks = [(field, F.col(field).isNotNull() & broken) for field, broken in checks]
     errors = error_list(checks)
-    return df.select(key, errors.alias("errors"), (F.size(errors) == 0).alias("valid"), *extra)
+    return df.select(*keep, errors.alias("errors"), (F.size(errors) == 0).alias("valid"), *extra)
 
 
-def validate_visits(visits: DataFrame, partial: bool = False) -> DataFrame:
+def validate_visits(visits: DataFrame, partial: bool = False, keep: Sequence[str] = ("visit_id",)) -> DataFrame:
     """Fact rows against the fact schema rules, on values as stored."""
     checks = [
         ("year", ~F.col("year").between(*FACT_YEARS)),
@@ -74,10 +76,10 @@ def validate_visits(visits: DataFrame, partial: bool = False) -> DataFrame:
         ("facility_id", F.col("facility_id").isNull()),
         ("service_id", F.col("service_id").isNull()),
     ]
-    return _with_errors(visits, "visit_id", checks, partial=partial)
+    return _with_errors(visits, keep, checks, partial=partial)
 
 
-def validate_facilities(facilities: DataFrame, partial: bool = False) -> DataFrame:
+def validate_facilities(facilities: DataFrame, partial: bool = False, keep: Sequence[str] = ("facility_id",)) -> DataFrame:
     """Facility rows against the facility rules, with the cleaned code and name."""
     code_bad = ~(
         _len("facility_code").between(MIN_CODE, FACILITY_CODE_WIDTH)
@@ -95,7 +97,7 @@ def validate_facilities(facilities: DataFrame, partial: bool = False) -> DataFra
     ]
     return _with_errors(
         facilities,
-        "facility_id",
+        keep,
         checks,
         F.when(~F.coalesce(code_bad, F.lit(True)), F.upper("facility_code")).alias("clean_code"),
         F.when(~F.coalesce(name_bad, F.lit(True)), stripped_name).alias("clean_name"),
@@ -103,7 +105,7 @@ def validate_facilities(facilities: DataFrame, partial: bool = False) -> DataFra
     )
 
 
-def validate_services(services: DataFrame, partial: bool = False) -> DataFrame:
+def validate_services(services: DataFrame, partial: bool = False, keep: Sequence[str] = ("service_id",)) -> DataFrame:
     """Service rows against the service rules, with the cleaned name and category."""
     stripped_name = strip("service_name")
     name_bad = ~((_len("service_name") <= SERVICE_NAME_WIDTH) & (F.length(stripped_name) >= MIN_NAME))
@@ -112,7 +114,7 @@ def validate_services(services: DataFrame, partial: bool = False) -> DataFrame:
     checks = [("service_name", name_bad), ("service_category", category_bad)]
     return _with_errors(
         services,
-        "service_id",
+        keep,
         checks,
         F.when(~F.coalesce(name_bad, F.lit(True)), stripped_name).alias("clean_name"),
         F.when(~category_bad & (stripped_category != ""), stripped_category).alias("clean_category"),
@@ -120,13 +122,15 @@ def validate_services(services: DataFrame, partial: bool = False) -> DataFrame:
     )
 
 
-def validate_plans(plans: DataFrame, allowed: tuple[str, ...] = PLAN_NAMES, partial: bool = False) -> DataFrame:
+def validate_plans(
+    plans: DataFrame, allowed: tuple[str, ...] = PLAN_NAMES, partial: bool = False, keep: Sequence[str] = ("plan_id",)
+) -> DataFrame:
     """Plan rows: the name must be an allowed plan, the description short enough."""
     checks = [
         ("plan_name", ~F.col("plan_name").isin(*allowed)),
         ("plan_description", _too_long("plan_description", PLAN_DESCRIPTION_WIDTH)),
     ]
-    return _with_errors(plans, "plan_id", checks, partial=partial)
+    return _with_errors(plans, keep, checks, partial=partial)
 
 
 def validate_scenarios(scenarios: DataFrame) -> DataFrame:

@@ -71,6 +71,10 @@ def rolling_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fe.series_gaps(_training_rows(spark, tables_dir))
+
+
 def target_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _training_rows(spark, tables_dir)
     outs = [md.encoded_name(c) for c in fe.TARGET_ENCODED]

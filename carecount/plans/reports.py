@@ -104,6 +104,12 @@ def top_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe.top_regions(_visits(spark, tables_dir))
 
 
+def period_reports(
+    spark: SparkSession, tables_dir: str, start: date = date(2024, 1, 1), end: date = date(2024, 12, 31)
+) -> DataFrame:
+    return describe.period_reports(_visits(spark, tables_dir, start, end), read_table(spark, tables_dir, "services"))
+
+
 def facility_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = read_star(spark, tables_dir)
     return describe.facility_share(star.visits, star.facilities)

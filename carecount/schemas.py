@@ -100,6 +100,23 @@ EXTRACT_SCHEMA = StructType(
     + [StructField(name, StringType(), True) for name in EXTRACT_TEXT_COLUMNS]
 )
 
+# Updates of visits name the visit and any of its data columns.
+VISIT_UPDATES_SCHEMA = StructType(
+    [StructField("update_id", LongType(), True)]
+    + [StructField(f.name, f.dataType, True) for f in VISITS_SCHEMA.fields if f.name != "created_at"]
+)
+
+# An update of the dimensions may name a facility, a service and a plan.
+MASTER_UPDATES_SCHEMA = StructType(
+    [StructField("update_id", LongType(), True)]
+    + [
+        StructField(f.name, f.dataType, True)
+        for schema in (FACILITIES_SCHEMA, SERVICES_SCHEMA, PLANS_SCHEMA)
+        for f in schema.fields
+        if f.name != "created_at"
+    ]
+)
+
 TABLE_SCHEMAS = {
     "visits": VISITS_SCHEMA,
     "facilities": FACILITIES_SCHEMA,
@@ -107,6 +124,8 @@ TABLE_SCHEMAS = {
     "plans": PLANS_SCHEMA,
     "scenarios": SCENARIOS_SCHEMA,
     "visit_extract": EXTRACT_SCHEMA,
+    "visit_updates": VISIT_UPDATES_SCHEMA,
+    "master_updates": MASTER_UPDATES_SCHEMA,
 }
 
 VISIT_COLUMNS = [f.name for f in VISITS_SCHEMA.fields]
