@@ -1,12 +1,15 @@
-"""Find near-duplicate documents through an inverted join of MinHash signatures.
-
-Every distinct set of word shingles gets a signature of minimum hashes and is
-posted under its coordinate-value pairs. A posting list is kept in the order of
-the coordinates that follow, so that the sets which agree on most of them stand
-side by side and long lists break up by themselves: a set is compared with its
-neighbours, never with a whole list. Pairs that agree on enough coordinates are
-confirmed on their full sets. Next neighbours are linked first, and the merge that
-looks further along the lists skips the pairs which those links have joined.
+"""Find near-duplicate documents through MinHash signatures and an inverted join of rare shingles.
+
+Every distinct set of word shingles gets a signature of minimum hashes. Sets that
+stand side by side in lists sorted by signature are compared first, which joins
+most of each large group at little cost.
+
+An inverted join then finds every similar pair that is not joined yet. All sets
+order their shingles alike, common ones last, and two similar sets always share
+one of their first shingles. Texts on one template differ in more of these than
+similar sets may, so the shingles of the template are not reached. Lists within
+one group are skipped, and of the others only pairs between groups are made.
+Every link is confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -28,12 +31,14 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: Minimum hashes of a set. Their last bytes are compared; two sets of similarity 0.75 share 72 on average.
 COORDINATES = 96
-#: Coordinates that a pair must share to be confirmed; one in 20,000 pairs of similarity 0.75 shares fewer.
+#: Coordinates that neighbours must share to be confirmed at once; the inverted join finds the others.
 LEAST_SHARED = 56
 #: Posting lists, each for the values of one coordinate and ordered by coordinates that no other list uses.
 POSTINGS = 16
 ORDERED = COORDINATES // POSTINGS
-NEIGHBOURS = 16
+#: Sets whose shingles are counted to tell common ones; a shingle in at least ``COMMON`` of them is common.
+SAMPLE = 20_000
+COMMON = 3
 #: Rounds in which each group confirms its best pair only, before all open pairs are confirmed.
 BEST_FIRST_ROUNDS = 2
 
@@ -91,39 +96,99 @@ def _signatures(documents: DataFrame) -> DataFrame:
     return saved(documents.select("doc_id", signed("text").alias("set")).select("doc_id", "set.*"), "signatures")
 
 
-def _candidates(sets: DataFrame, reach: int) -> DataFrame:
-    """Pairs ``a, b, shared`` of sets up to ``reach`` places apart in a posting list that share enough coordinates.
-
-    Sets of one ``group`` are linked already, so the merge skips their pairs.
-    """
+def _neighbours(sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b, shared`` of sets next to each other in a posting list that share enough coordinates."""
     number = F.explode(F.sequence(F.lit(0), F.lit(POSTINGS - 1))).alias("list")
     posted = sets.select(number, "*").withColumn("posted", F.expr(f"substring(posted, 1 + {4 * ORDERED} * list, {4 * ORDERED})"))
     order = ["list", "posted", "signature", "doc_id"]
-    # The range bounds may fall inside a list; each pair has its other lists to meet in.
-    lists = posted.select(*order, "group").repartitionByRange(*order).sortWithinPartitions(*order)
+    # Pairs that a range bound separates are left to the inverted join.
+    lists = posted.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before = None
         for batch in batches:
             rows = batch if before is None else pd.concat([before, batch], ignore_index=True)
-            known = 0 if before is None else len(before)
-            before = rows.tail(reach)
-            ids, groups, lists = (rows[name].to_numpy() for name in ("doc_id", "group", "list"))
+            before = rows.tail(1)
+            ids, lists = rows["doc_id"].to_numpy(), rows["list"].to_numpy()
             posted = np.frombuffer(b"".join(rows["posted"]), ">u4")[::ORDERED]
             values = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), COORDINATES)
-            for back in range(1, min(reach, len(rows) - 1) + 1):
-                met = (lists[:-back] == lists[back:]) & (posted[:-back] == posted[back:]) & (groups[:-back] != groups[back:])
-                met[: max(0, known - back)] = False
-                one = np.flatnonzero(met)
-                shared = (values[one] == values[one + back]).sum(axis=1)
-                one, shared = one[shared >= LEAST_SHARED], shared[shared >= LEAST_SHARED]
-                a, b = ids[one], ids[one + back]
-                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "shared": shared})
-
-    pairs = lists.mapInPandas(neighbours, "a long, b long, shared int")
+            shared = (values[:-1] == values[1:]).sum(axis=1)
+            met = (lists[:-1] == lists[1:]) & (posted[:-1] == posted[1:]) & (shared >= LEAST_SHARED)
+            a, b = ids[:-1][met], ids[1:][met]
+            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "shared": shared[met]})
+
+    pairs = lists.mapInPandas(neighbours, "a long, b long, shared long")
     return saved(pairs.distinct(), "candidate-pairs")
 
 
+def _common_shingles(documents: DataFrame, sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Common shingles in ascending order, and how many sets of a bounded sample hold each."""
+    parts = max(1, -(-sets.count() // SAMPLE))
+    chosen = sets.select("doc_id").where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == 0)
+
+    @F.pandas_udf("array<long>")
+    def held(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: shingles(text).view(np.int64))
+
+    counts = documents.join(chosen, "doc_id", "left_semi").select(F.explode(held("text")).alias("shingle")).groupBy("shingle").count()
+    common = counts.where(F.col("count") >= COMMON).toPandas()
+    found = common["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(found)
+    return found[order], common["count"].to_numpy(np.int64)[order]
+
+
+def first_shingles(found: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The shingles of a set by which similar sets find it: a quarter of them and one, the rarest first.
+
+    Similar sets share three quarters of the larger one, so not all that they share lies behind these.
+    """
+    frequency = np.zeros(len(found), np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, found), len(common) - 1)
+        frequency = np.where(common[at] == found, counts[at], 0)
+    return found[np.lexsort((found, frequency))][: len(found) * (100 - PERCENT) // 100 + 1]
+
+
+def _open_pairs(documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b, shared`` of sets in different groups, with all that are similar enough among them."""
+    known = documents.sparkSession.sparkContext.broadcast(_common_shingles(documents, sets))
+
+    @F.pandas_udf("size long, first array<long>")
+    def posted(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            found = shingles(text)
+            rows.append((len(found), first_shingles(found, *known.value).view(np.int64) if len(found) else []))
+        return pd.DataFrame(rows, columns=["size", "first"])
+
+    firsts = documents.select("doc_id", posted("text").alias("set")).select("doc_id", "set.*")
+    firsts = saved(firsts.join(sets.select("doc_id", "group"), "doc_id"), "first-shingles")
+    postings = firsts.select("doc_id", "group", "size", F.posexplode("first").alias("place", "shingle"))
+    mixed = postings.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    lists = saved(postings.join(saved(mixed.select("shingle"), "mixed-lists"), "shingle"), "mixed-postings")
+    # The largest group of a list meets the others only, so its own pairs are never made.
+    sizes = lists.groupBy("shingle", "group").count()
+    largest = sizes.groupBy("shingle").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+    rows = lists.join(saved(largest, "largest-groups"), "shingle").withColumn("in_largest", F.col("group") == F.col("largest")).drop("largest")
+    rows = saved(rows, "posting-lists")
+    # Of two similar sets, the smaller one shares at least 2p / (1 + p) of its shingles.
+    smaller = rows.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * 2 * PERCENT / (100 + PERCENT)))
+    smaller = smaller.withColumn("meets", F.explode(F.when(F.col("in_largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    left, right = smaller.alias("l"), rows.alias("r")
+    # What two sets can share from their first common shingle on.
+    most = F.least(F.col("l.size") - F.col("l.place"), F.col("r.size") - F.col("r.place"))
+    met = left.join(
+        right,
+        (F.col("l.shingle") == F.col("r.shingle"))
+        & (F.col("l.meets") == F.col("r.in_largest"))
+        & (F.col("l.group") != F.col("r.group"))
+        & (F.struct("l.size", "l.doc_id") < F.struct("r.size", "r.doc_id"))
+        & ((100 + PERCENT) * most >= PERCENT * (F.col("l.size") + F.col("r.size"))),
+    )
+    ends = F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")
+    return saved(met.groupBy(*ends).agg(F.count("*").alias("shared")), "candidate-pairs")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs ``a, b`` whose full sets are similar enough.
 
@@ -173,10 +238,12 @@ def _grouped(rows: DataFrame, links: DataFrame, ends: dict[str, str]) -> DataFra
     return rows
 
 
-def _nearest_links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Confirmed pairs that connect everything the candidate pairs can connect."""
+def _connecting_links(documents: DataFrame, pairs: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """``links`` and confirmed pairs, which connect everything the candidate pairs can connect."""
     texts = _texts(documents, pairs)
-    links, open_pairs = None, pairs.withColumns({"group_a": F.col("a"), "group_b": F.col("b")})
+    open_pairs = pairs.withColumns({"group_a": F.col("a"), "group_b": F.col("b")})
+    if links is not None:
+        open_pairs = saved(_grouped(pairs, links, {"a": "group_a", "b": "group_b"}), "open-pairs")
     for _ in range(BEST_FIRST_ROUNDS):
         best = F.max_by(F.struct("a", "b"), F.struct("shared", -F.col("a"), -F.col("b"))).alias("pair")
         sides = open_pairs.select(F.col("group_a").alias("g"), "a", "b", "shared").union(open_pairs.select("group_b", "a", "b", "shared"))
@@ -191,14 +258,9 @@ def _nearest_links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """Confirmed pairs of similar sets, enough to connect each group of them.
-
-    Next neighbours come first. They join most of a large group, which then costs
-    no more pairs when all sets are compared with those further along the lists.
-    """
-    near = _nearest_links(documents, _candidates(sets.withColumn("group", F.col("doc_id")), 1))
-    far = _candidates(_grouped(sets, near, {"doc_id": "group"}), NEIGHBOURS)
-    return near.union(saved(_confirmed(far.select("a", "b"), _texts(documents, far)), "confirmed-pairs"))
+    """Confirmed pairs of similar sets, enough to connect each group of them."""
+    near = _connecting_links(documents, _neighbours(sets))
+    return _connecting_links(documents, _open_pairs(documents, _grouped(sets, near, {"doc_id": "group"})), near)
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
