@@ -1,15 +1,16 @@
 """Link tool calls to their results and write both as canonical JSON.
 
-Calls and results meet in a hash join by conversation and identifier. A call may
+A conversation may use an identifier again, so the calls and results of each
+identifier are put in order and a result belongs to the call before it. A call may
 need the results of earlier calls; its level is the length of the longest such
 chain, found by repeated joins, and ordering a conversation by level puts every
 call after those it needs. Arguments are checked against the tool's parameters.
-No step brings a conversation together in one task, however long it is.
+Only rows with the same conversation and identifier are brought together in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecount.llm.shared import saved
@@ -61,41 +62,85 @@ def argument_errors(calls: DataFrame, parameters: DataFrame) -> DataFrame:
     return errors.groupBy(*CALL).agg(F.array_sort(F.collect_set("error")).alias("errors"))
 
 
+def _in_order(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Calls and results with the number of the identifier's use and the rows before and after.
+
+    Within a turn, calls come before results. Results without a turn come last.
+    """
+    rows = calls.select(*CALL, "turn", "name", F.col("arguments").alias("written"), F.lit(True).alias("is_call")).unionByName(
+        results.select(*CALL, "turn", "content", F.lit(False).alias("is_call")), allowMissingColumns=True
+    )
+    order = (F.col("turn").isNull() & ~F.col("is_call"), "turn", F.desc("is_call"), "name", "written", "content")
+    same = Window.partitionBy(*CALL).orderBy(*order)
+    return rows.where("conv_id is not null and call_id is not null").select(
+        "*",
+        F.count_if("is_call").over(same.rowsBetween(Window.unboundedPreceding, 0)).alias("use"),
+        F.lag(F.struct("is_call", "turn")).over(same).alias("before"),
+        F.lead(F.struct("is_call", "content")).over(same).alias("after"),
+    )
+
+
+def _needed_uses(uses: DataFrame, needs: DataFrame) -> DataFrame:
+    """``needs`` for each use of an identifier: it needs the last use of the other one up to its turn, or else the first."""
+    asked = needs.select(*CALL, "needed_id").distinct().join(uses, CALL)
+    asked = asked.select("conv_id", F.col("needed_id").alias("call_id"), "turn", F.struct("call_id", "use").alias("asks"))
+    up_to = Window.partitionBy(*CALL).orderBy("turn", F.col("asks").isNotNull(), "use").rowsBetween(Window.unboundedPreceding, 0)
+    last = F.coalesce(F.max("use").over(up_to), F.lit(1).cast("long")).alias("use")
+    met = uses.unionByName(asked, allowMissingColumns=True).select("conv_id", "call_id", "asks", last).where("asks is not null")
+    return met.select("conv_id", F.col("asks").alias("call_id"), F.struct("call_id", "use").alias("needed_id"))
+
+
 def link_calls(calls: DataFrame, results: DataFrame, needs: DataFrame, parameters: DataFrame) -> DataFrame:
-    """One row for each call: ``conv_id, call_id, turn, level, valid, errors, json``.
+    """One row for each call and each result without one: ``conv_id, call_id, turn, level, valid, errors, json``.
 
     ``calls`` has ``conv_id, call_id, turn, name, arguments`` with arguments as
-    JSON text, ``results`` has ``conv_id, call_id, turn, content``. Of calls that
-    share an identifier, and of results for one call, the earliest counts. Calls
-    with a null conversation or identifier can't be linked and are left out.
-    ``valid`` says that the arguments are a JSON object that fits the tool, that a
-    result exists and that no cycle holds the call. ``json`` has sorted keys and
-    no spaces. Order by conv_id, level, turn and call_id to replay the calls.
+    JSON text, ``results`` has ``conv_id, call_id, turn, content``. A call gets the
+    first result that follows it before its identifier is used again. Other
+    results, and rows with a null conversation or identifier, are returned with an
+    error and without a level. ``valid`` says that the arguments are a JSON object
+    that fits the tool, that a result exists, that no cycle holds the call and that
+    its identifier is not used twice in its turn. ``json`` has sorted keys and no
+    spaces. Order by conv_id, level, turn and call_id to replay the calls.
     """
-    first = (
-        calls.where("conv_id is not null and call_id is not null")
-        .groupBy(*CALL)
-        .agg(F.min(F.struct("turn", "name", F.col("arguments").alias("written"))).alias("call"))
-        .select(*CALL, "call.*")
-    )
-    first = saved(first, "calls")
-    parsed = first.withColumn("arguments", F.try_parse_json("written"))
-    answers = results.groupBy(*CALL).agg(F.min(F.struct("turn", "content")).alias("answer"))
-    linked = (
-        parsed.join(answers, CALL, "left")
-        .join(call_levels(first, needs), CALL, "left")
-        .join(argument_errors(parsed, parameters), CALL, "left")
+    rows = saved(_in_order(calls, results), "calls")
+    uses = rows.where("is_call").select(*CALL, "use", "turn")
+    use = F.struct("call_id", "use")
+    parsed = rows.where("is_call").withColumns({"call_id": use, "arguments": F.try_parse_json("written")})
+    linked = parsed.join(call_levels(uses.withColumn("call_id", use), _needed_uses(uses, needs)), CALL, "left").join(
+        argument_errors(parsed, parameters), CALL, "left"
     )
     is_object = F.coalesce(F.schema_of_variant("arguments").startswith("OBJECT"), F.lit(False))
+    answered = F.coalesce(~F.col("after.is_call"), F.lit(False))
+    repeated = F.coalesce(F.col("before.is_call"), F.lit(False)) & F.col("before.turn").eqNullSafe(F.col("turn"))
     known = parameters.select(F.col("name").alias("tool")).distinct()
+    none = F.array().cast("array<string>")
     problems = F.concat(
-        F.when(is_object, F.array().cast("array<string>")).otherwise(F.array(F.lit("arguments are no JSON object"))),
-        F.when(F.col("tool").isNull(), F.array(F.lit("unknown tool"))).otherwise(F.array().cast("array<string>")),
-        F.when(F.col("answer").isNull(), F.array(F.lit("no result"))).otherwise(F.array().cast("array<string>")),
-        F.when(F.col("level").isNull(), F.array(F.lit("needs itself"))).otherwise(F.array().cast("array<string>")),
-        F.coalesce("errors", F.array().cast("array<string>")),
+        F.when(is_object, none).otherwise(F.array(F.lit("arguments are no JSON object"))),
+        F.when(F.col("tool").isNull(), F.array(F.lit("unknown tool"))).otherwise(none),
+        F.when(answered, none).otherwise(F.array(F.lit("no result"))),
+        F.when(F.col("level").isNull(), F.array(F.lit("needs itself"))).otherwise(none),
+        F.when(repeated, F.array(F.lit("repeated identifier"))).otherwise(none),
+        F.coalesce("errors", none),
     )
-    record = F.struct("arguments", F.col("call_id").alias("id"), "name", F.col("answer.content").alias("result"))
-    return linked.join(known, F.col("name") == F.col("tool"), "left").select(
-        *CALL, "turn", "level", (F.size(problems) == 0).alias("valid"), problems.alias("errors"), F.to_json(record).alias("json")
+    result = F.when(answered, F.col("after.content")).alias("result")
+    record = F.struct("arguments", F.col("call_id.call_id").alias("id"), "name", result)
+    checked = linked.join(known, F.col("name") == F.col("tool"), "left").select(
+        "conv_id", F.col("call_id.call_id").alias("call_id"), "turn", "level",
+        (F.size(problems) == 0).alias("valid"), problems.alias("errors"), F.to_json(record).alias("json"),
+    )
+
+    def failed(some: DataFrame, error: Column, *fields: Column | str) -> DataFrame:
+        return some.select(
+            *CALL, "turn", F.lit(None).cast("int").alias("level"), F.lit(False).alias("valid"),
+            F.array(error).alias("errors"), F.to_json(F.struct(*fields)).alias("json"),
+        )
+
+    identifier, content = F.col("call_id").alias("id"), F.col("content").alias("result")
+    spare = rows.where("not is_call and not coalesce(before.is_call, false)")
+    error = F.when(F.col("use") > 0, F.lit("repeated result")).otherwise(F.lit("result without a call"))
+    unnamed, lost = "conv_id is null or call_id is null", F.lit("no conversation or identifier")
+    return (
+        checked.unionByName(failed(spare, error, identifier, content))
+        .unionByName(failed(calls.where(unnamed), lost, "arguments", identifier, "name"))
+        .unionByName(failed(results.where(unnamed), lost, identifier, content))
     )
