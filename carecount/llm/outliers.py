@@ -20,7 +20,7 @@ from carecount.llm.shared import read_documents, saved, words
 REPEAT_WORDS = 8
 #: Statistics by the least spread that counts as real: rates near zero in a whole group would
 #: otherwise make a single symbol or repeated line an outlier.
-STATISTICS = {"word_length": 0.10, "symbols": 0.02, "capitals": 0.04, "dup_lines": 0.10, "repeats": 0.10}
+STATISTICS = {"word_length": 0.10, "symbols": 0.02, "capitals": 0.04, "dup_lines": 0.10, "repeats": 0.10, "stutter": 0.05}
 #: Part of a group that an estimate rests on.
 CORE = 0.75
 STEPS = 5
@@ -33,7 +33,7 @@ CUTOFF = 200.0
 def text_statistics(documents: DataFrame) -> DataFrame:
     """Counts over the whole text: words, their characters, symbols, repeated lines and repeated words.
 
-    ``n_repeat_words`` counts the words inside windows of eight words that stand
+    ``n_stutter_words`` counts the words equal to the word before them. ``n_repeat_words`` counts the words inside windows of eight words that stand
     in the text twice or more. Windows are compared by 64-bit hash.
     """
     text = F.coalesce("text", F.lit(""))
@@ -51,6 +51,9 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
+        F.size(F.filter(F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: a == b), lambda same: same))
+        .cast("long")
+        .alias("n_stutter_words"),
         lines.alias("lines"),
         windows.alias("windows"),
     )
@@ -94,6 +97,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.when(F.col("starts").isNull(), 0).otherwise(covered).cast("long").alias("n_repeat_words"),
         "n_capitals",
+        "n_stutter_words",
         F.size("lines").cast("long").alias("n_lines"),
     )
 
@@ -107,6 +111,7 @@ def _vectors(counted: DataFrame) -> DataFrame:
             "capitals": F.sqrt(F.col("n_capitals") / chars),
             "dup_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
             "repeats": F.col("n_repeat_words") / n_words,
+            "stutter": F.col("n_stutter_words") / n_words,
         }
     )
 
