@@ -100,6 +100,15 @@ EXTRACT_SCHEMA = StructType(
     + [StructField(name, StringType(), True) for name in EXTRACT_TEXT_COLUMNS]
 )
 
+# CSV files as sent, with their whole text.
+RAW_FILES_SCHEMA = StructType(
+    [
+        StructField("file_id", LongType(), True),
+        StructField("file_name", StringType(), True),
+        StructField("content", StringType(), True),
+    ]
+)
+
 # Updates of visits name the visit and any of its data columns.
 VISIT_UPDATES_SCHEMA = StructType(
     [StructField("update_id", LongType(), True)]
@@ -124,6 +133,7 @@ TABLE_SCHEMAS = {
     "plans": PLANS_SCHEMA,
     "scenarios": SCENARIOS_SCHEMA,
     "visit_extract": EXTRACT_SCHEMA,
+    "raw_files": RAW_FILES_SCHEMA,
     "visit_updates": VISIT_UPDATES_SCHEMA,
     "master_updates": MASTER_UPDATES_SCHEMA,
 }
