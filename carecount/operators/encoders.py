@@ -19,7 +19,7 @@ import json
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasOutputCols
+from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasOutputCol, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -238,3 +238,62 @@ class PopulationScalerModel(Model, HasInputCols, HasOutputCols, DefaultParamsRea
             x = F.col(c).cast("double")
             exprs[out] = (x - F.lit(mean)) / F.lit(sd) if sd > 0 else F.when(x.isNotNull(), F.lit(0.0))
         return df.withColumns(exprs)
+
+
+def _equals(col: str):
+    """1.0 for an element of an array that ``col`` equals, else 0.0."""
+    return lambda v: F.when(F.col(col) == v, 1.0).otherwise(0.0)
+
+
+class _RowParams(HasInputCols, HasOutputCol):
+    numberCols = Param(Params._dummy(), "numberCols", "columns to standardise", typeConverter=TypeConverters.toListString)
+
+
+class RowEncoder(Estimator, _RowParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Encode a row as one array: indicators of its categories, then its standardised numbers.
+
+    Each category column gives one indicator per distinct non-null value seen at
+    fit time, in code-point order; numbers are standardised with their mean
+    and population deviation.
+    """
+
+    @keyword_only
+    def __init__(self, *, inputCols=None, numberCols=None, outputCol="features"):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _fit(self, df: DataFrame) -> "RowEncoderModel":
+        categories, numbers = self.getInputCols(), self.getOrDefault(self.numberCols)
+        row = df.agg(
+            *[F.array_sort(F.collect_set(c)).alias(f"v{i}") for i, c in enumerate(categories)],
+            *[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(numbers)],
+            *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(numbers)],
+        ).first()
+        state = {
+            "values": {c: row[f"v{i}"] for i, c in enumerate(categories)},
+            "moments": {c: [row[f"m{i}"] or 0.0, row[f"s{i}"] or 0.0] for i, c in enumerate(numbers)},
+        }
+        return RowEncoderModel(
+            inputCols=categories, numberCols=numbers, outputCol=self.getOutputCol(), state=json.dumps(state, ensure_ascii=False)
+        )
+
+
+class RowEncoderModel(Model, _RowParams, DefaultParamsReadable, DefaultParamsWritable):
+    """An unseen or null category has no indicator set; a number that was constant at fit time is only centred."""
+
+    state = Param(Params._dummy(), "state", "JSON of values per category and moments per number", typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, *, inputCols=None, numberCols=None, outputCol="features", state="{}"):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        state = json.loads(self.getOrDefault(self.state))
+        parts = []
+        for c in self.getInputCols():
+            values = F.array(*[F.lit(v) for v in state["values"][c]]).cast("array<string>")
+            parts.append(F.transform(values, _equals(c)))
+        moments = [(F.col(c).cast("double"), *state["moments"][c]) for c in self.getOrDefault(self.numberCols)]
+        parts.append(F.array(*[(x - F.lit(mean)) / F.lit(deviation or 1.0) for x, mean, deviation in moments]))
+        return df.withColumn(self.getOutputCol(), F.concat(*parts))

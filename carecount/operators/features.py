@@ -121,8 +121,9 @@ def _last(arr: Column, n: int) -> Column:
     return F.slice(arr, F.greatest(F.size(arr) - n + 1, F.lit(1)), F.lit(n))
 
 
-def _mean_of_last(prev: Column, n: int) -> Column:
-    counts = F.filter(F.transform(_last(prev, n), lambda r: r["c"]), lambda c: c.isNotNull())
+def mean_count(entries: Column) -> Column:
+    """Mean of the non-null counts ``c`` in an array of structs, 0.0 when there are none."""
+    counts = F.filter(F.transform(entries, lambda r: r["c"]), lambda c: c.isNotNull())
     total = F.aggregate(counts, F.lit(0.0), lambda acc, c: acc + c.cast("double"))
     return F.when(F.size(counts) > 0, total / F.size(counts)).otherwise(F.lit(0.0))
 
@@ -190,8 +191,8 @@ def series_history(
         .withColumns(
             {
                 "lag_1": lag,
-                "rolling_mean_3": _mean_of_last(prev, 3),
-                "rolling_mean_6": _mean_of_last(prev, 6),
+                "rolling_mean_3": mean_count(_last(prev, 3)),
+                "rolling_mean_6": mean_count(_last(prev, 6)),
             }
         )
         .drop("_chunk", "_prev", "_pos", "_size")

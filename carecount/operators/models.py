@@ -26,7 +26,7 @@ from pyspark.ml.regression import (
     LinearRegression,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -105,9 +105,15 @@ def build_feature_set(
     Encoders are fitted on all training rows, test rows included.
     """
     rows = training_table(visits, plans, facilities, services)
-    calendar = DemandCalendar()
     # The encoders read only category columns and the count, so they are
     # fitted on the training rows, not on the output of the series windows.
+    stages = fit_encoders(rows)
+    return FeatureSet(_encoded(series_history(rows), stages, split_column("visit_id", test_size)), stages)
+
+
+def fit_encoders(rows: DataFrame) -> list[Transformer]:
+    """The fitted stages that turn training rows, or scenarios, into model features."""
+    calendar = DemandCalendar()
     categories = calendar.transform(rows)
     target = TargetMeanEncoder(
         inputCols=list(TARGET_ENCODED),
@@ -117,15 +123,19 @@ def build_feature_set(
     ordinal = OrdinalEncoder(
         inputCols=list(LABEL_ENCODED), outputCols=[encoded_name(c) for c in LABEL_ENCODED]
     ).fit(categories)
-    prepared = calendar.transform(series_history(rows))
-    encoded = ordinal.transform(target.transform(prepared))
-    table = encoded.select(
+    return [calendar, target, ordinal]
+
+
+def _encoded(rows: DataFrame, stages: list[Transformer], split: Column) -> DataFrame:
+    """Feature table of training rows that have their series history."""
+    for stage in stages:
+        rows = stage.transform(rows)
+    return rows.select(
         "visit_id",
         *[F.col(c).cast("double").alias(c) for c in FEATURES],
         F.col("visit_count").cast("double").alias("label"),
-        split_column("visit_id", test_size).alias("split"),
+        split.alias("split"),
     )
-    return FeatureSet(table=table, stages=[calendar, target, ordinal])
 
 
 def feature_array(table: DataFrame) -> DataFrame:
@@ -285,6 +295,40 @@ def cross_validate(features: FeatureSet, folds: int = 5, max_rows: int | None =
     )
 
 
+def backtest_by_year(rows: DataFrame, path: str, model_type: str = DEFAULT_MODEL, params: dict | None = None) -> DataFrame:
+    """Errors of a model on each year, fitted on all rows of the years before it.
+
+    ``rows`` is the training table; rows without a count are left out, and the
+    earliest year is only learned from. Encoders are fitted anew for each
+    tested year, and a row's history is the rows before it in its series, so nothing
+    of the tested year or a later one reaches a fit. ``baseline_rmse`` is the error
+    of predicting the mean of the earlier years. The rows with their history are
+    written to ``path`` once.
+    """
+    spark = rows.sparkSession
+    history = series_history(rows.where(F.col("visit_count").isNotNull()))
+    table = store.materialized(history, path).persist(StorageLevel.MEMORY_AND_DISK)
+    results = []
+    try:
+        for (year,) in table.select("year").distinct().orderBy("year").collect()[1:]:
+            known = table.where(F.col("year") <= year)
+            earlier = known.where(F.col("year") < year)
+            stages = fit_encoders(earlier)
+            split = F.when(F.col("year") < year, "train").otherwise("test")
+            features = _encoded(known, stages, split)
+            scored = predictions(fit_model(model_type, FeatureSet(features, stages), params), features.where("split = 'test'"))
+            model = split_metrics(scored).first()
+            train_rows, mean = earlier.agg(F.count(F.lit(1)), F.avg("visit_count")).first()
+            baseline = split_metrics(scored.withColumn("prediction", F.lit(mean))).first()
+            results.append((year, train_rows, model["rows"], model["rmse"], model["mae"], model["r2"], baseline["rmse"]))
+    finally:
+        table.unpersist()
+    return spark.createDataFrame(
+        results,
+        "test_year int, train_rows bigint, test_rows bigint, rmse double, mae double, r2 double, baseline_rmse double",
+    )
+
+
 def poisson_fit_stats(model: FittedModel) -> dict:
     return {"rows": model.extra["fit_rows"], "aic": model.extra["aic"], "pseudo_r2": model.extra["pseudo_r2"]}
 
@@ -296,8 +340,24 @@ def model_path(models_dir: str, model_type: str) -> str:
     return f"{models_dir}/{model_type}"
 
 
-def save_model(spark: SparkSession, model: FittedModel, models_dir: str, metrics: dict) -> str:
-    """Save the full scoring pipeline and its metadata record together."""
+def fingerprint(rows: DataFrame) -> str:
+    """A text that changes when any row of a table comes, goes or changes, whatever the rows' order."""
+    digest = F.xxhash64(F.to_json(F.struct(*sorted(rows.columns)), {"ignoreNullFields": "false"})).cast("decimal(20,0)")
+    count, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(digest), F.lit(0))).first()
+    return f"{count}:{total}"
+
+
+def is_current(spark: SparkSession, models_dir: str, model_type: str, trained_on: str) -> bool:
+    """True when the saved model was fitted on rows with that fingerprint."""
+    meta = store.read_json_record(spark, f"{model_path(models_dir, model_type)}/meta")
+    return meta is not None and meta.get("trained_on") == trained_on
+
+
+def save_model(spark: SparkSession, model: FittedModel, models_dir: str, metrics: dict, trained_on: str | None = None) -> str:
+    """Save the full scoring pipeline and its metadata record together.
+
+    ``trained_on`` is the fingerprint of the training rows.
+    """
     path = model_path(models_dir, model.model_type)
     model.full().write().overwrite().save(f"{path}/pipeline")
     store.write_json_record(
@@ -310,6 +370,7 @@ def save_model(spark: SparkSession, model: FittedModel, models_dir: str, metrics
             "inputs": model.inputs,
             "metrics": metrics,
             "extra": model.extra,
+            "trained_on": trained_on,
             "saved_at": datetime.now(timezone.utc).isoformat(),
         },
     )
@@ -346,6 +407,7 @@ def compare_models(
     models_dir: str,
     params: dict | None = None,
     model_types: tuple[str, ...] = MODEL_TYPES,
+    trained_on: str | None = None,
 ) -> DataFrame:
     """Fit every model type on one cached feature table, save each, write the comparison.
 
@@ -361,7 +423,7 @@ def compare_models(
         for model_type in model_types:
             fitted = fit_model(model_type, shared, (params or {}).get(model_type))
             metrics = metrics_record(split_metrics(predictions(fitted, table)))
-            save_model(spark, fitted, models_dir, metrics)
+            save_model(spark, fitted, models_dir, metrics, trained_on)
             records.append(
                 (
                     model_type,

@@ -1,8 +1,8 @@
 """Feature, training and scoring jobs of the demand models.
 
 Trained models are kept under the shared work folder of the tables they were
-trained on; scoring jobs reuse the saved models and train them only when
-none have been saved yet.
+trained on, with a fingerprint of their training rows. Scoring jobs use a saved
+model as long as the training rows are the same, and fit it again otherwise.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from carecount.operators import clean
 from carecount.operators import features as fe
 from carecount.operators import models as md
 from carecount.operators import scoring as sc
-from carecount.operators.encoders import OrdinalEncoder, PopulationScaler, TargetMeanEncoder
-from carecount.schemas import MODEL_TYPES
+from carecount.operators.encoders import OrdinalEncoder, PopulationScaler, RowEncoder, RowEncoderModel, TargetMeanEncoder
+from carecount.operators.forecast import forecast_regions as _forecast
+from carecount.plans import loading
+from carecount.schemas import FACT_YEARS, MODEL_TYPES
 from carecount.sources import store
 from carecount.sources.tables import read_star, read_table
 
@@ -89,6 +91,10 @@ def label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.transform(rows).select("visit_id", *outs)
 
 
+#: Columns that are one-hot encoded.
+ENCODED_CATEGORIES = ("sex", "region", "age_category")
+
+
 def _fitted_values(rows: DataFrame, cols: tuple[str, ...]) -> dict:
     """Sorted distinct non-null values of each column, fitted in one aggregate.
 
@@ -120,10 +126,21 @@ def _one_hot_long(rows: DataFrame, values: dict) -> DataFrame:
     return rows.select("visit_id", F.inline(F.concat(*parts)))
 
 
+def _encoded_columns(rows: DataFrame) -> DataFrame:
+    return fe.calendar_columns(fe.with_age_category(rows))
+
+
+def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned visits with their calendar and age columns, written once for the fit and the encoding."""
+    path = store.work_dir(spark, tables_dir, "features", "cleaned")
+    rows = _encoded_columns(clean.clean_visits(read_table(spark, tables_dir, "visits")))
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = fe.with_age_category(clean.clean_visits(read_table(spark, tables_dir, "visits")))
-    cols = ("sex", "region", "age_category")
-    return _one_hot_long(rows, _fitted_values(rows, cols))
+    rows = _cleaned(spark, tables_dir)
+    return _one_hot_long(rows, _fitted_values(rows, ENCODED_CATEGORIES))
 
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,6 +162,12 @@ def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fe.split_train_test(_training_rows(spark, tables_dir))
 
 
+def _fit_row_encoder(rows: DataFrame, test_size: float = 0.2) -> RowEncoderModel:
+    """Encoder of cleaned rows, fitted on the train split only."""
+    train = rows.where(fe.split_column("visit_id", test_size) == "train")
+    return RowEncoder(inputCols=list(ENCODED_CATEGORIES), numberCols=list(fe.CALENDAR)).fit(train)
+
+
 def prepare_one_hot(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
     """The second feature set: cleaned rows, one-hot codes and calendar scaling.
 
@@ -152,22 +175,26 @@ def prepare_one_hot(spark: SparkSession, tables_dir: str, test_size: float = 0.2
     features are the one-hot codes of sex, region and age category followed
     by the five standardised calendar columns.
     """
-    rows = fe.calendar_columns(fe.with_age_category(clean.clean_visits(read_table(spark, tables_dir, "visits"))))
-    rows = rows.withColumn("split", fe.split_column("visit_id", test_size))
-    train = rows.where(F.col("split") == "train")
-    cols = ("sex", "region", "age_category")
-    values = _fitted_values(train, cols)
-    outs = [f"{c}_z" for c in fe.CALENDAR]
-    scaled = PopulationScaler(inputCols=list(fe.CALENDAR), outputCols=outs).fit(train).transform(rows)
-    one_hot = F.concat(*[F.transform(values[c], _indicator(c, "double")) for c in cols])
-    return scaled.select(
-        "visit_id",
-        "split",
-        F.concat(one_hot, F.array(*[F.col(c) for c in outs])).alias("features"),
-        F.col("visit_count").alias("label"),
+    rows = _cleaned(spark, tables_dir)
+    encoded = _fit_row_encoder(rows, test_size).transform(rows)
+    return encoded.select(
+        "visit_id", fe.split_column("visit_id", test_size).alias("split"), "features", F.col("visit_count").alias("label")
     )
 
 
+def encode_new_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features of the extract's lines, from the encoder that was fitted on the stored visits and saved.
+
+    The lines are cleaned like stored visits, with ``line_no`` as their id.
+    """
+    path = store.work_dir(spark, tables_dir, "models", "row_encoder")
+    _fit_row_encoder(_cleaned(spark, tables_dir)).write().overwrite().save(path)
+    lines = loading.resolve_keys(spark, tables_dir).withColumnRenamed("line_no", "visit_id")
+    cleaned = clean.clean_visits(lines.withColumn("created_at", F.lit(None).cast("timestamp")))
+    encoded = RowEncoderModel.load(path).transform(_encoded_columns(cleaned))
+    return encoded.select(F.col("visit_id").alias("line_no"), "features")
+
+
 # Training
 
 
@@ -194,7 +221,14 @@ def train_gradient_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return md.baseline_metrics(_feature_set(spark, tables_dir).table)
+    label = F.col("visit_count").cast("double").alias("label")
+    return md.baseline_metrics(_training_rows(spark, tables_dir).select(label, fe.split_column().alias("split")))
+
+
+def backtest_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the default model on each year, fitted on the years before it."""
+    rows = _training_rows(spark, tables_dir).where(F.col("year").between(*FACT_YEARS))
+    return md.backtest_by_year(rows, store.work_dir(spark, tables_dir, "features", "backtest"))
 
 
 def poisson_fit_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,21 +243,19 @@ def cross_validate(spark: SparkSession, tables_dir: str, max_rows: int | None =
     return md.cross_validate(_fit_ready(spark, tables_dir, "cross_validate"), 5, max_rows)
 
 
-def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return md.compare_models(spark, _feature_set(spark, tables_dir), models_dir(spark, tables_dir))
-
-
-def _models_saved(spark: SparkSession, folder: str) -> bool:
-    return all(
-        store.read_json_record(spark, f"{md.model_path(folder, t)}/meta") is not None for t in MODEL_TYPES
-    )
+def compare_models(spark: SparkSession, tables_dir: str, model_types: tuple[str, ...] = MODEL_TYPES) -> DataFrame:
+    trained_on = md.fingerprint(_training_rows(spark, tables_dir))
+    features = _feature_set(spark, tables_dir)
+    return md.compare_models(spark, features, models_dir(spark, tables_dir), model_types=model_types, trained_on=trained_on)
 
 
-def saved_models(spark: SparkSession, tables_dir: str) -> str:
-    """Folder of the saved models of these tables, training them when none are saved."""
+def saved_models(spark: SparkSession, tables_dir: str, model_types: tuple[str, ...] = MODEL_TYPES) -> str:
+    """Folder of the saved models of these tables; those not fitted on the present training rows are fitted first."""
     folder = models_dir(spark, tables_dir)
-    if not _models_saved(spark, folder):
-        compare_models(spark, tables_dir)
+    trained_on = md.fingerprint(_training_rows(spark, tables_dir))
+    stale = tuple(t for t in model_types if not md.is_current(spark, folder, t, trained_on))
+    if stale:
+        compare_models(spark, tables_dir, stale)
     return folder
 
 
@@ -254,7 +286,7 @@ def persist_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _model(spark: SparkSession, tables_dir: str, model_type: str) -> md.SavedModel:
-    return md.load_model(spark, saved_models(spark, tables_dir), model_type)
+    return md.load_model(spark, saved_models(spark, tables_dir, (model_type,)), model_type)
 
 
 def score_scenarios(spark: SparkSession, tables_dir: str, model_type: str = md.DEFAULT_MODEL) -> DataFrame:
@@ -269,6 +301,20 @@ def score_batch(spark: SparkSession, tables_dir: str, model_type: str = md.DEFAU
     return spark.read.parquet(path)
 
 
+def score_with_history(spark: SparkSession, tables_dir: str, model_type: str = md.DEFAULT_MODEL) -> DataFrame:
+    """Score the scenario table with history from the visits, write the scored rows and return them."""
+    scenarios = read_table(spark, tables_dir, "scenarios")
+    scored = sc.score_with_history(_model(spark, tables_dir, model_type), scenarios, _training_rows(spark, tables_dir))
+    path = store.work_dir(spark, tables_dir, "scored_with_history", model_type)
+    scored.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def forecast_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits expected in every region in each of the next twelve months."""
+    return _forecast(clean.clean_visits(read_table(spark, tables_dir, "visits")))
+
+
 def batch_summary(spark: SparkSession, tables_dir: str, model_type: str = md.DEFAULT_MODEL) -> DataFrame:
     return sc.batch_summary(
         sc.score_batch(_model(spark, tables_dir, model_type), read_table(spark, tables_dir, "scenarios"))
