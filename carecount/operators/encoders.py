@@ -260,6 +260,7 @@ class RowEncoder(Estimator, _RowParams, DefaultParamsReadable, DefaultParamsWrit
     @keyword_only
     def __init__(self, *, inputCols=None, numberCols=None, outputCol="features"):
         super().__init__()
+        self._setDefault(outputCol="features")
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "RowEncoderModel":
@@ -286,6 +287,7 @@ class RowEncoderModel(Model, _RowParams, DefaultParamsReadable, DefaultParamsWri
     @keyword_only
     def __init__(self, *, inputCols=None, numberCols=None, outputCol="features", state="{}"):
         super().__init__()
+        self._setDefault(outputCol="features")
         self._set(**self._input_kwargs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
