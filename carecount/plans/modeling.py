@@ -132,10 +132,8 @@ def _encoded_columns(rows: DataFrame) -> DataFrame:
 
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned visits with their calendar and age columns, written once for the fit and the encoding."""
-    path = store.work_dir(spark, tables_dir, "features", "cleaned")
     rows = _encoded_columns(clean.clean_visits(read_table(spark, tables_dir, "visits")))
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return store.written(rows, store.new_dir(spark, tables_dir, "cleaned"))
 
 
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:

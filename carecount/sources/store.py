@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,17 @@ def exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
         return False
 
 
+def new_dir(spark: SparkSession, tables_dir: str, kind: str) -> str:
+    """A folder that no other run writes to, so that results read from it stay valid."""
+    return work_dir(spark, tables_dir, kind, uuid4().hex)
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it back with its schema."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_json_record(spark: SparkSession, path: str, record: dict) -> None:
     """Write one small JSON record (a marker or metadata) as a one-row table."""
     spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode(
