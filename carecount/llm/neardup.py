@@ -1,15 +1,15 @@
-"""Find near-duplicate documents through MinHash signatures and an inverted join of rare shingles.
-
-Every distinct set of word shingles gets a signature of minimum hashes. Sets that
-stand side by side in lists sorted by signature are compared first, which joins
-most of each large group at little cost.
-
-An inverted join then finds every similar pair that is not joined yet. All sets
-order their shingles alike, common ones last, and two similar sets always share
-one of their first shingles. Texts on one template differ in more of these than
-similar sets may, so the shingles of the template are not reached. Lists within
-one group are skipped, and of the others only pairs between groups are made.
-Every link is confirmed on full sets.
+"""Find near-duplicate documents with an inverted join of MinHash signatures.
+
+Every distinct set of word shingles gets a signature of minimum hashes, one for each
+coordinate. Sets post themselves under coordinate-value pairs. All sets take these in
+one order, rare pairs first, so two sets that agree in enough coordinates always meet
+under one of their first pairs, and values that a common passage or template brings into
+many signatures are not reached.
+
+Neighbours in the posting lists are compared first, which joins most of each large
+group at little cost. Lists that lie within one group are then skipped, and only
+pairs between groups are made from the others. Pairs whose signatures agree in too few coordinates
+are dropped, and every link is confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecount.llm.components import components
@@ -29,16 +29,16 @@ from carecount.llm.shared import read_documents, saved
 SHINGLE_WORDS = 5
 #: Least similarity of linked documents, in percent of the union.
 PERCENT = 75
-#: Minimum hashes of a set. Their last bytes are compared; two sets of similarity 0.75 share 72 on average.
+#: Minimum hashes of a set; two sets of similarity 0.75 agree in 72 of them on average, with a deviation of 4.
 COORDINATES = 96
-#: Coordinates that neighbours must share to be confirmed at once; the inverted join finds the others.
+#: Coordinates in which two sets must agree to be confirmed.
 LEAST_SHARED = 56
-#: Posting lists, each for the values of one coordinate and ordered by coordinates that no other list uses.
-POSTINGS = 16
-ORDERED = COORDINATES // POSTINGS
-#: Sets whose shingles are counted to tell common ones; a shingle in at least ``COMMON`` of them is common.
-SAMPLE = 20_000
-COMMON = 3
+#: Sets that agree in that many coordinates have one of their first pairs in common.
+POSTED = COORDINATES - LEAST_SHARED + 1
+#: Posted pairs that neighbours must share to be compared before all others.
+NEIGHBOUR_SHARED = 4
+#: Counters of coordinate-value pairs. Pairs that share a counter only seem less rare, to all sets alike.
+COUNTERS = 1 << 18
 #: Rounds in which each group confirms its best pair only, before all open pairs are confirmed.
 BEST_FIRST_ROUNDS = 2
 
@@ -75,118 +75,102 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mixed)
 
 
-def signature(sets: np.ndarray) -> tuple[bytes, bytes]:
-    """The minimum of each coordinate's hash over a set, with 32 bits each and with 8 bits each."""
+def signature(sets: np.ndarray) -> bytes:
+    """The minimum of each coordinate's hash over a set, with 32 bits each."""
     least = np.full(COORDINATES, 2**64 - 1, np.uint64)
     for start in range(0, len(sets), 4096):
         least = np.minimum(least, (sets[None, start : start + 4096] * FACTORS[:, None]).min(axis=1))
-    least = (least >> np.uint64(32)).astype(">u4")
-    return least.tobytes(), least.astype(np.uint8).tobytes()
+    return (least >> np.uint64(32)).astype(np.uint32).tobytes()
 
 
 def _signatures(documents: DataFrame) -> DataFrame:
-    @F.pandas_udf("n_shingles long, set_id binary, posted binary, signature binary")
+    @F.pandas_udf("n_shingles long, set_id binary, signature binary")
     def signed(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             found = shingles(text)
-            rows.append((len(found), blake2b(found.tobytes(), digest_size=16).digest(), *signature(found)))
-        return pd.DataFrame(rows, columns=["n_shingles", "set_id", "posted", "signature"])
+            rows.append((len(found), blake2b(found.tobytes(), digest_size=16).digest(), signature(found)))
+        return pd.DataFrame(rows, columns=["n_shingles", "set_id", "signature"])
 
     return saved(documents.select("doc_id", signed("text").alias("set")).select("doc_id", "set.*"), "signatures")
 
 
-def _neighbours(sets: DataFrame) -> DataFrame:
-    """Pairs ``a, b, shared`` of sets next to each other in a posting list that share enough coordinates."""
-    number = F.explode(F.sequence(F.lit(0), F.lit(POSTINGS - 1))).alias("list")
-    posted = sets.select(number, "*").withColumn("posted", F.expr(f"substring(posted, 1 + {4 * ORDERED} * list, {4 * ORDERED})"))
-    order = ["list", "posted", "signature", "doc_id"]
-    # Pairs that a range bound separates are left to the inverted join.
-    lists = posted.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+def _matrix(signatures: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), np.uint32).reshape(-1, COORDINATES)
 
-    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = None
+
+def pair_keys(signatures: np.ndarray) -> np.ndarray:
+    """A 64-bit key for each coordinate-value pair of each signature."""
+    keys = (signatures.astype(np.uint64) << np.uint64(7) | np.arange(COORDINATES, dtype=np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _counter(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
+
+
+def rarest(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The first ``POSTED`` keys of each row, rare ones first, in one order for all rows."""
+    order = counts[_counter(keys)].astype(np.uint64) << np.uint64(32) | keys >> np.uint64(32)
+    return np.take_along_axis(keys, np.argsort(order, axis=1, kind="stable")[:, :POSTED], axis=1)
+
+
+def _pair_counts(sets: DataFrame) -> np.ndarray:
+    """How many signatures have a pair on each counter, over all sets."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            rows = batch if before is None else pd.concat([before, batch], ignore_index=True)
-            before = rows.tail(1)
-            ids, lists = rows["doc_id"].to_numpy(), rows["list"].to_numpy()
-            posted = np.frombuffer(b"".join(rows["posted"]), ">u4")[::ORDERED]
-            values = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), COORDINATES)
-            shared = (values[:-1] == values[1:]).sum(axis=1)
-            met = (lists[:-1] == lists[1:]) & (posted[:-1] == posted[1:]) & (shared >= LEAST_SHARED)
-            a, b = ids[:-1][met], ids[1:][met]
-            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "shared": shared[met]})
+            counts += np.bincount(_counter(pair_keys(_matrix(batch["signature"]))).ravel(), minlength=COUNTERS)
+        found = np.flatnonzero(counts)
+        yield pd.DataFrame({"counter": found, "n": counts[found]})
 
-    pairs = lists.mapInPandas(neighbours, "a long, b long, shared long")
-    return saved(pairs.distinct(), "candidate-pairs")
+    totals = sets.select("signature").mapInPandas(counted, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    rows = totals.toPandas()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[rows["counter"]] = rows["n"]
+    return np.minimum(counts, 2**32 - 1)
 
 
-def _common_shingles(documents: DataFrame, sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Common shingles in ascending order, and how many sets of a bounded sample hold each."""
-    parts = max(1, -(-sets.count() // SAMPLE))
-    chosen = sets.select("doc_id").where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == 0)
+def _postings(sets: DataFrame) -> DataFrame:
+    """``doc_id, pair`` for each coordinate-value pair under which a set is posted."""
+    counts = sets.sparkSession.sparkContext.broadcast(_pair_counts(sets))
 
     @F.pandas_udf("array<long>")
-    def held(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: shingles(text).view(np.int64))
+    def posted(signatures: pd.Series) -> pd.Series:
+        return pd.Series(list(rarest(pair_keys(_matrix(signatures)), counts.value).view(np.int64)))
 
-    counts = documents.join(chosen, "doc_id", "left_semi").select(F.explode(held("text")).alias("shingle")).groupBy("shingle").count()
-    common = counts.where(F.col("count") >= COMMON).toPandas()
-    found = common["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(found)
-    return found[order], common["count"].to_numpy(np.int64)[order]
+    return saved(sets.select("doc_id", F.explode(posted("signature")).alias("pair")), "postings")
 
 
-def first_shingles(found: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The shingles of a set by which similar sets find it: a quarter of them and one, the rarest first.
+def _agreeing(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b, shared`` of the pairs that agree in enough coordinates, and in how many they do."""
 
-    Similar sets share three quarters of the larger one, so not all that they share lies behind these.
-    """
-    frequency = np.zeros(len(found), np.int64)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, found), len(common) - 1)
-        frequency = np.where(common[at] == found, counts[at], 0)
-    return found[np.lexsort((found, frequency))][: len(found) * (100 - PERCENT) // 100 + 1]
+    @F.pandas_udf("int")
+    def shared(first: pd.Series, second: pd.Series) -> pd.Series:
+        return pd.Series((_matrix(first) == _matrix(second)).sum(axis=1))
 
+    ends = [sets.select(F.col("doc_id").alias(end), F.col("signature").alias(f"signature_{end}")) for end in ("a", "b")]
+    met = pairs.join(ends[0], "a").join(ends[1], "b")
+    return saved(met.select("a", "b", shared("signature_a", "signature_b").alias("shared")).where(F.col("shared") >= LEAST_SHARED), "candidate-pairs")
 
-def _open_pairs(documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs ``a, b, shared`` of sets in different groups, with all that are similar enough among them."""
-    known = documents.sparkSession.sparkContext.broadcast(_common_shingles(documents, sets))
 
-    @F.pandas_udf("size long, first array<long>")
-    def posted(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            found = shingles(text)
-            rows.append((len(found), first_shingles(found, *known.value).view(np.int64) if len(found) else []))
-        return pd.DataFrame(rows, columns=["size", "first"])
-
-    firsts = documents.select("doc_id", posted("text").alias("set")).select("doc_id", "set.*")
-    firsts = saved(firsts.join(sets.select("doc_id", "group"), "doc_id"), "first-shingles")
-    postings = firsts.select("doc_id", "group", "size", F.posexplode("first").alias("place", "shingle"))
-    mixed = postings.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    lists = saved(postings.join(saved(mixed.select("shingle"), "mixed-lists"), "shingle"), "mixed-postings")
-    # The largest group of a list meets the others only, so its own pairs are never made.
-    sizes = lists.groupBy("shingle", "group").count()
-    largest = sizes.groupBy("shingle").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
-    rows = lists.join(saved(largest, "largest-groups"), "shingle").withColumn("in_largest", F.col("group") == F.col("largest")).drop("largest")
-    rows = saved(rows, "posting-lists")
-    # Of two similar sets, the smaller one shares at least 2p / (1 + p) of its shingles.
-    smaller = rows.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * 2 * PERCENT / (100 + PERCENT)))
-    smaller = smaller.withColumn("meets", F.explode(F.when(F.col("in_largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
-    left, right = smaller.alias("l"), rows.alias("r")
-    # What two sets can share from their first common shingle on.
-    most = F.least(F.col("l.size") - F.col("l.place"), F.col("r.size") - F.col("r.place"))
-    met = left.join(
-        right,
-        (F.col("l.shingle") == F.col("r.shingle"))
-        & (F.col("l.meets") == F.col("r.in_largest"))
-        & (F.col("l.group") != F.col("r.group"))
-        & (F.struct("l.size", "l.doc_id") < F.struct("r.size", "r.doc_id"))
-        & ((100 + PERCENT) * most >= PERCENT * (F.col("l.size") + F.col("r.size"))),
-    )
-    ends = F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")
-    return saved(met.groupBy(*ends).agg(F.count("*").alias("shared")), "candidate-pairs")
+def _neighbours(postings: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that stand next to each other in several posting lists."""
+    before = F.lag("doc_id").over(Window.partitionBy("pair").orderBy("doc_id"))
+    met = postings.select(before.alias("a"), F.col("doc_id").alias("b")).where("a is not null").groupBy("a", "b").count()
+    return met.where(F.col("count") >= NEIGHBOUR_SHARED).select("a", "b")
+
+
+def _open_pairs(postings: DataFrame, links: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` of sets in different groups that meet in a posting list."""
+    rows = _grouped(postings, links, {"doc_id": "group"})
+    same = Window.partitionBy("pair")
+    several = rows.select("*", F.min("group").over(same).alias("low"), F.max("group").over(same).alias("high")).where("low < high")
+    lists = saved(several.select("pair", "group", "doc_id"), "posting-lists")
+    left, right = lists.alias("l"), lists.alias("r")
+    met = left.join(right, (F.col("l.pair") == F.col("r.pair")) & (F.col("l.group") < F.col("r.group")))
+    return met.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -259,8 +243,9 @@ def _connecting_links(documents: DataFrame, pairs: DataFrame, links: DataFrame |
 
 def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
     """Confirmed pairs of similar sets, enough to connect each group of them."""
-    near = _connecting_links(documents, _neighbours(sets))
-    return _connecting_links(documents, _open_pairs(documents, _grouped(sets, near, {"doc_id": "group"})), near)
+    postings = _postings(sets)
+    near = _connecting_links(documents, _agreeing(_neighbours(postings), sets))
+    return _connecting_links(documents, _agreeing(_open_pairs(postings, near), sets), near)
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -274,7 +259,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     signed = _signatures(documents)
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     first = saved(filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "distinct-sets")
-    sets = filled.join(first, (filled["doc_id"] == first["first_id"]) & (filled["set_id"] == first["set_id"])).select("doc_id", "posted", "signature")
+    sets = filled.join(first, (filled["doc_id"] == first["first_id"]) & (filled["set_id"] == first["set_id"])).select("doc_id", "signature")
     links = _links(documents, saved(sets.dropDuplicates(["doc_id"]), "posted-sets"))
     group = saved(components(links), "groups").select(F.col("node").alias("first_id"), "component")
     known = first.join(group, "first_id", "left").select("set_id", F.coalesce("component", "first_id").alias("component"))
