@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from carecount.llm.shared import saved
 
 
+def _digest(links: DataFrame) -> tuple:
+    """Equal for equal sets of links, whatever their order."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first())
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node on an edge ``a, b``; the component is its smallest node.
 
@@ -16,6 +21,7 @@ def components(edges: DataFrame) -> DataFrame:
     the smallest node. A node with many edges is joined, never collected.
     """
     linked = saved(edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low").distinct(), "links")
+    before = _digest(linked)
     while True:
         both = linked.select(F.col("high").alias("node"), F.col("low").alias("other")).union(linked.select("low", "high"))
         least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
@@ -24,8 +30,8 @@ def components(edges: DataFrame) -> DataFrame:
         smaller = larger.join(smallest, "high")
         moved = smaller.where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
         after = saved(moved.union(smallest.select("high", "least")).distinct(), "links")
-        if after.count() == linked.count() and after.exceptAll(linked).isEmpty():
+        linked, last, before = after, before, _digest(after)
+        if before == last:
             break
-        linked = after
     nodes = linked.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return nodes.union(linked.select("low", "low").distinct())

@@ -39,9 +39,6 @@ POSTED = COORDINATES - LEAST_SHARED + 1
 NEIGHBOUR_SHARED = 4
 #: Counters of coordinate-value pairs. Pairs that share a counter only seem less rare, to all sets alike.
 COUNTERS = 1 << 18
-#: Rounds in which each group confirms its best pair only, before all open pairs are confirmed.
-BEST_FIRST_ROUNDS = 2
-
 FACTORS = np.random.default_rng(7).integers(2**63, size=COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -49,7 +46,7 @@ class _WordHashes(dict):
     """64-bit hashes of words, kept while a worker lives."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 100_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
@@ -75,28 +72,29 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mixed)
 
 
-def signature(sets: np.ndarray) -> bytes:
-    """The minimum of each coordinate's hash over a set, with 32 bits each."""
+def signature(sets: np.ndarray) -> tuple[bytes, bytes]:
+    """The minimum of each coordinate's hash over a set, with 32 bits each and with 8 bits each."""
     least = np.full(COORDINATES, 2**64 - 1, np.uint64)
     for start in range(0, len(sets), 4096):
         least = np.minimum(least, (sets[None, start : start + 4096] * FACTORS[:, None]).min(axis=1))
-    return (least >> np.uint64(32)).astype(np.uint32).tobytes()
+    least = (least >> np.uint64(32)).astype(np.uint32)
+    return least.tobytes(), least.astype(np.uint8).tobytes()
 
 
 def _signatures(documents: DataFrame) -> DataFrame:
-    @F.pandas_udf("n_shingles long, set_id binary, signature binary")
+    @F.pandas_udf("n_shingles long, set_id binary, signature binary, short binary")
     def signed(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             found = shingles(text)
-            rows.append((len(found), blake2b(found.tobytes(), digest_size=16).digest(), signature(found)))
-        return pd.DataFrame(rows, columns=["n_shingles", "set_id", "signature"])
+            rows.append((len(found), blake2b(found.tobytes(), digest_size=16).digest(), *signature(found)))
+        return pd.DataFrame(rows, columns=["n_shingles", "set_id", "signature", "short"])
 
     return saved(documents.select("doc_id", signed("text").alias("set")).select("doc_id", "set.*"), "signatures")
 
 
-def _matrix(signatures: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures), np.uint32).reshape(-1, COORDINATES)
+def _matrix(signatures: pd.Series, kind: type = np.uint32) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), kind).reshape(-1, COORDINATES)
 
 
 def pair_keys(signatures: np.ndarray) -> np.ndarray:
@@ -148,11 +146,11 @@ def _agreeing(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     @F.pandas_udf("int")
     def shared(first: pd.Series, second: pd.Series) -> pd.Series:
-        return pd.Series((_matrix(first) == _matrix(second)).sum(axis=1))
+        return pd.Series((_matrix(first, np.uint8) == _matrix(second, np.uint8)).sum(axis=1))
 
-    ends = [sets.select(F.col("doc_id").alias(end), F.col("signature").alias(f"signature_{end}")) for end in ("a", "b")]
+    ends = [sets.select(F.col("doc_id").alias(end), F.col("short").alias(f"short_{end}")) for end in ("a", "b")]
     met = pairs.join(ends[0], "a").join(ends[1], "b")
-    return saved(met.select("a", "b", shared("signature_a", "signature_b").alias("shared")).where(F.col("shared") >= LEAST_SHARED), "candidate-pairs")
+    return saved(met.select("a", "b", shared("short_a", "short_b").alias("shared")).where(F.col("shared") >= LEAST_SHARED), "candidate-pairs")
 
 
 def _neighbours(postings: DataFrame) -> DataFrame:
@@ -162,9 +160,9 @@ def _neighbours(postings: DataFrame) -> DataFrame:
     return met.where(F.col("count") >= NEIGHBOUR_SHARED).select("a", "b")
 
 
-def _open_pairs(postings: DataFrame, links: DataFrame) -> DataFrame:
+def _open_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """All pairs ``a, b`` of sets in different groups that meet in a posting list."""
-    rows = _grouped(postings, links, {"doc_id": "group"})
+    rows = _grouped(postings, groups, {"doc_id": "group"})
     same = Window.partitionBy("pair")
     several = rows.select("*", F.min("group").over(same).alias("low"), F.max("group").over(same).alias("high")).where("low < high")
     lists = saved(several.select("pair", "group", "doc_id"), "posting-lists")
@@ -213,39 +211,46 @@ def _texts(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     return saved(documents.select("doc_id", "text").join(saved(members, "candidates"), "doc_id", "left_semi"), "candidate-texts")
 
 
-def _grouped(rows: DataFrame, links: DataFrame, ends: dict[str, str]) -> DataFrame:
-    """``rows`` with the group that links give each id; ``ends`` maps id columns to the new ones."""
-    group = saved(components(links), "groups")
+def _grouped(rows: DataFrame, groups: DataFrame, ends: dict[str, str]) -> DataFrame:
+    """``rows`` with the group of each id, or the id itself; ``ends`` maps id columns to the new ones."""
     for end, name in ends.items():
-        named = group.select(F.col("node").alias(end), F.col("component").alias(name))
+        named = groups.select(F.col("node").alias(end), F.col("component").alias(name))
         rows = rows.join(named, end, "left").withColumn(name, F.coalesce(name, end))
     return rows
 
 
-def _connecting_links(documents: DataFrame, pairs: DataFrame, links: DataFrame | None = None) -> DataFrame:
-    """``links`` and confirmed pairs, which connect everything the candidate pairs can connect."""
+def _groups(links: DataFrame) -> DataFrame:
+    return saved(components(links), "groups")
+
+
+def _connecting_links(
+    documents: DataFrame, pairs: DataFrame, rounds: int, groups: DataFrame | None = None, links: DataFrame | None = None
+) -> DataFrame:
+    """``links`` and confirmed pairs, which connect everything the candidate pairs can connect.
+
+    In each of the first ``rounds`` every group confirms its best pair only; what this
+    joins needs no further comparison. All pairs still open are confirmed then.
+    """
     texts = _texts(documents, pairs)
-    open_pairs = pairs.withColumns({"group_a": F.col("a"), "group_b": F.col("b")})
-    if links is not None:
-        open_pairs = saved(_grouped(pairs, links, {"a": "group_a", "b": "group_b"}), "open-pairs")
-    for _ in range(BEST_FIRST_ROUNDS):
+    ends = {"a": "group_a", "b": "group_b"}
+    open_pairs = pairs.withColumns({name: F.col(end) for end, name in ends.items()}) if groups is None else _grouped(pairs, groups, ends)
+    for _ in range(rounds):
         best = F.max_by(F.struct("a", "b"), F.struct("shared", -F.col("a"), -F.col("b"))).alias("pair")
         sides = open_pairs.select(F.col("group_a").alias("g"), "a", "b", "shared").union(open_pairs.select("group_b", "a", "b", "shared"))
         chosen = saved(sides.groupBy("g").agg(best).select("pair.*").distinct(), "chosen-pairs")
         found = saved(_confirmed(chosen, texts), "confirmed-pairs")
         links = found if links is None else links.union(found)
         rest = open_pairs.select("a", "b", "shared").join(chosen, ["a", "b"], "left_anti")
-        open_pairs = saved(_grouped(rest, links, {"a": "group_a", "b": "group_b"}).where("group_a != group_b"), "open-pairs")
-        if open_pairs.isEmpty():
-            return links
+        open_pairs = saved(_grouped(rest, _groups(links), ends).where("group_a != group_b"), "open-pairs")
     return links.union(saved(_confirmed(open_pairs.select("a", "b"), texts), "confirmed-pairs"))
 
 
 def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
     """Confirmed pairs of similar sets, enough to connect each group of them."""
     postings = _postings(sets)
-    near = _connecting_links(documents, _agreeing(_neighbours(postings), sets))
-    return _connecting_links(documents, _agreeing(_open_pairs(postings, near), sets), near)
+    near = _connecting_links(documents, _agreeing(_neighbours(postings), sets), rounds=1)
+    groups = _groups(near)
+    return _connecting_links(documents, _agreeing(_open_pairs(postings, groups), sets), 2, groups, near)
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -259,9 +264,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     signed = _signatures(documents)
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     first = saved(filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "distinct-sets")
-    sets = filled.join(first, (filled["doc_id"] == first["first_id"]) & (filled["set_id"] == first["set_id"])).select("doc_id", "signature")
+    sets = filled.join(first, (filled["doc_id"] == first["first_id"]) & (filled["set_id"] == first["set_id"])).select("doc_id", "signature", "short")
     links = _links(documents, saved(sets.dropDuplicates(["doc_id"]), "posted-sets"))
-    group = saved(components(links), "groups").select(F.col("node").alias("first_id"), "component")
+    group = _groups(links).select(F.col("node").alias("first_id"), "component")
     known = first.join(group, "first_id", "left").select("set_id", F.coalesce("component", "first_id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
     return (
