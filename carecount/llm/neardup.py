@@ -8,19 +8,22 @@ many signatures are not reached.
 
 Neighbours in the posting lists are compared first, which joins most of each large
 group at little cost. Lists that lie within one group are then skipped, and only
-pairs between groups are made from the others. Pairs whose signatures agree in too few coordinates
-are dropped, and every link is confirmed on full sets.
+pairs between groups are made from the others. Texts on one template agree in nearly as
+many coordinates as near copies do and crowd the same lists. Crowded lists are split:
+their members meet under their rarest shingles instead, which similar sets always share and
+a template does not bring. Pairs whose signatures agree in too few coordinates are
+dropped, and every link is confirmed on full sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecount.llm.components import components
@@ -36,8 +39,10 @@ LEAST_SHARED = 56
 #: Sets that agree in that many coordinates have one of their first pairs in common.
 POSTED = COORDINATES - LEAST_SHARED + 1
 #: Posted pairs that neighbours must share to be compared before all others.
-NEIGHBOUR_SHARED = 4
-#: Counters of coordinate-value pairs. Pairs that share a counter only seem less rare, to all sets alike.
+NEIGHBOUR_SHARED = 2
+#: Sets in a posting list beyond which it is split by shingles.
+CROWDED = 8
+#: Counters of coordinate-value pairs, or shingles. Those that share a counter only seem less rare, to all sets alike.
 COUNTERS = 1 << 18
 FACTORS = np.random.default_rng(7).integers(2**63, size=COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -107,32 +112,46 @@ def _counter(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
 
 
+def _rarity(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What orders keys, rare ones first, alike for all sets."""
+    return counts[_counter(keys)].astype(np.uint64) << np.uint64(32) | keys >> np.uint64(32)
+
+
 def rarest(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The first ``POSTED`` keys of each row, rare ones first, in one order for all rows."""
-    order = counts[_counter(keys)].astype(np.uint64) << np.uint64(32) | keys >> np.uint64(32)
-    return np.take_along_axis(keys, np.argsort(order, axis=1, kind="stable")[:, :POSTED], axis=1)
+    """The first ``POSTED`` keys of each row, rare ones first."""
+    order = np.argsort(_rarity(keys, counts), axis=1, kind="stable")
+    return np.take_along_axis(keys, order[:, :POSTED], axis=1)
+
+
+def first_shingles(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The rarest quarter of a set's shingles and one more.
+
+    Two similar sets share three quarters of the larger one, so not all that they share lies behind these.
+    """
+    keys = found * np.uint64(0xD6E8FEB86659FD93)
+    return found[np.lexsort((found, _rarity(keys, counts)))][: len(found) * (100 - PERCENT) // 100 + 1]
 
 
-def _pair_counts(sets: DataFrame) -> np.ndarray:
-    """How many signatures have a pair on each counter, over all sets."""
+def _key_counts(rows: DataFrame, column: str, keys_of: Callable[[pd.Series], np.ndarray]) -> np.ndarray:
+    """How many rows have a key on each counter, over all rows."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            counts += np.bincount(_counter(pair_keys(_matrix(batch["signature"]))).ravel(), minlength=COUNTERS)
+            counts += np.bincount(_counter(keys_of(batch[column])), minlength=COUNTERS)
         found = np.flatnonzero(counts)
         yield pd.DataFrame({"counter": found, "n": counts[found]})
 
-    totals = sets.select("signature").mapInPandas(counted, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    rows = totals.toPandas()
+    # At most one row for each counter comes back.
+    totals = rows.select(column).mapInPandas(counted, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(COUNTERS, np.int64)
-    counts[rows["counter"]] = rows["n"]
+    counts[totals["counter"]] = totals["n"]
     return np.minimum(counts, 2**32 - 1)
 
 
 def _postings(sets: DataFrame) -> DataFrame:
     """``doc_id, pair`` for each coordinate-value pair under which a set is posted."""
-    counts = sets.sparkSession.sparkContext.broadcast(_pair_counts(sets))
+    counts = sets.sparkSession.sparkContext.broadcast(_key_counts(sets, "signature", lambda s: pair_keys(_matrix(s)).ravel()))
 
     @F.pandas_udf("array<long>")
     def posted(signatures: pd.Series) -> pd.Series:
@@ -160,15 +179,41 @@ def _neighbours(postings: DataFrame) -> DataFrame:
     return met.where(F.col("count") >= NEIGHBOUR_SHARED).select("a", "b")
 
 
-def _open_pairs(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs ``a, b`` of sets in different groups that meet in a posting list."""
-    rows = _grouped(postings, groups, {"doc_id": "group"})
-    same = Window.partitionBy("pair")
-    several = rows.select("*", F.min("group").over(same).alias("low"), F.max("group").over(same).alias("high")).where("low < high")
-    lists = saved(several.select("pair", "group", "doc_id"), "posting-lists")
+def _between_groups(lists: DataFrame, key: str, may_meet: Column | None = None) -> DataFrame:
+    """All pairs ``a, b`` of sets in different groups with one ``key``, or those of them that ``may_meet``."""
     left, right = lists.alias("l"), lists.alias("r")
-    met = left.join(right, (F.col("l.pair") == F.col("r.pair")) & (F.col("l.group") < F.col("r.group")))
-    return met.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct()
+    which = F.col("l.group") < F.col("r.group") if may_meet is None else (F.col("l.group") != F.col("r.group")) & may_meet
+    met = left.join(right, (F.col(f"l.{key}") == F.col(f"r.{key}")) & which)
+    return met.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
+
+
+def _mixed(rows: DataFrame, key: str) -> DataFrame:
+    """The rows of lists that hold sets of several groups, with the length ``n`` of their list."""
+    same = Window.partitionBy(key)
+    sized = rows.select("*", F.min("group").over(same).alias("low"), F.max("group").over(same).alias("high"), F.count("*").over(same).alias("n"))
+    return sized.where("low < high").drop("low", "high")
+
+
+def _open_pairs(documents: DataFrame, postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets in different groups, with all that are similar enough among them."""
+    lists = saved(_mixed(_grouped(postings, groups, {"doc_id": "group"}), "pair"), "posting-lists")
+    crowded = saved(lists.where(F.col("n") > CROWDED).select("doc_id", "group").distinct(), "crowded-sets")
+    texts = saved(documents.select("doc_id", "text").join(crowded, "doc_id"), "crowded-texts")
+    shingled = lambda texts: np.concatenate([np.empty(0, np.uint64), *map(shingles, texts)]) * np.uint64(0xD6E8FEB86659FD93)
+    counts = documents.sparkSession.sparkContext.broadcast(_key_counts(texts, "text", shingled))
+
+    @F.pandas_udf("size long, first array<long>")
+    def posted(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingles(text) for text in texts]
+        return pd.DataFrame({"size": [len(s) for s in sets], "first": [first_shingles(s, counts.value).view(np.int64) for s in sets]})
+
+    firsts = texts.select("doc_id", "group", posted("text").alias("set")).select("doc_id", "group", "set.*")
+    rare = saved(_mixed(firsts.select("doc_id", "group", "size", F.posexplode("first").alias("place", "shingle")), "shingle"), "shingle-lists")
+    # Of two similar sets the smaller one shares at least 2p / (1 + p) of its shingles, so it needs to post fewer of them.
+    few = F.col("l.place") <= F.col("l.size") - F.ceil(F.col("l.size") * 2 * PERCENT / (100 + PERCENT))
+    by_shingle = _between_groups(rare, "shingle", few & (F.struct("l.size", "l.doc_id") < F.struct("r.size", "r.doc_id")))
+    pairs = _between_groups(lists.where(F.col("n") <= CROWDED), "pair").union(by_shingle)
+    return pairs.distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -223,34 +268,28 @@ def _groups(links: DataFrame) -> DataFrame:
     return saved(components(links), "groups")
 
 
-def _connecting_links(
-    documents: DataFrame, pairs: DataFrame, rounds: int, groups: DataFrame | None = None, links: DataFrame | None = None
-) -> DataFrame:
+def _connecting_links(documents: DataFrame, pairs: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
     """``links`` and confirmed pairs, which connect everything the candidate pairs can connect.
 
-    In each of the first ``rounds`` every group confirms its best pair only; what this
-    joins needs no further comparison. All pairs still open are confirmed then.
+    Each group confirms its best pair first; what this joins needs no further comparison.
     """
-    texts = _texts(documents, pairs)
-    ends = {"a": "group_a", "b": "group_b"}
-    open_pairs = pairs.withColumns({name: F.col(end) for end, name in ends.items()}) if groups is None else _grouped(pairs, groups, ends)
-    for _ in range(rounds):
-        best = F.max_by(F.struct("a", "b"), F.struct("shared", -F.col("a"), -F.col("b"))).alias("pair")
-        sides = open_pairs.select(F.col("group_a").alias("g"), "a", "b", "shared").union(open_pairs.select("group_b", "a", "b", "shared"))
-        chosen = saved(sides.groupBy("g").agg(best).select("pair.*").distinct(), "chosen-pairs")
-        found = saved(_confirmed(chosen, texts), "confirmed-pairs")
-        links = found if links is None else links.union(found)
-        rest = open_pairs.select("a", "b", "shared").join(chosen, ["a", "b"], "left_anti")
-        open_pairs = saved(_grouped(rest, _groups(links), ends).where("group_a != group_b"), "open-pairs")
-    return links.union(saved(_confirmed(open_pairs.select("a", "b"), texts), "confirmed-pairs"))
+    texts, ends = _texts(documents, pairs), {"a": "group_a", "b": "group_b"}
+    grouped = _grouped(pairs, groups, ends)
+    best = F.max_by(F.struct("a", "b"), F.struct("shared", -F.col("a"), -F.col("b"))).alias("pair")
+    sides = grouped.select(F.col("group_a").alias("g"), "a", "b", "shared").union(grouped.select("group_b", "a", "b", "shared"))
+    chosen = saved(sides.groupBy("g").agg(best).select("pair.*").distinct(), "chosen-pairs")
+    links = links.union(saved(_confirmed(chosen, texts), "confirmed-pairs"))
+    rest = _grouped(pairs.join(chosen, ["a", "b"], "left_anti"), _groups(links), ends).where("group_a != group_b")
+    return links.union(saved(_confirmed(rest.select("a", "b"), texts), "confirmed-pairs"))
 
 
 def _links(documents: DataFrame, sets: DataFrame) -> DataFrame:
     """Confirmed pairs of similar sets, enough to connect each group of them."""
     postings = _postings(sets)
-    near = _connecting_links(documents, _agreeing(_neighbours(postings), sets), rounds=1)
-    groups = _groups(near)
-    return _connecting_links(documents, _agreeing(_open_pairs(postings, groups), sets), 2, groups, near)
+    near = _agreeing(_neighbours(postings), sets)
+    links = saved(_confirmed(near.select("a", "b"), _texts(documents, near)), "confirmed-pairs")
+    groups = _groups(links)
+    return _connecting_links(documents, _agreeing(_open_pairs(documents, postings, groups), sets), groups, links)
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
