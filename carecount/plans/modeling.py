@@ -17,7 +17,7 @@ from carecount.operators import models as md
 from carecount.operators import scoring as sc
 from carecount.operators.encoders import OrdinalEncoder, PopulationScaler, RowEncoder, RowEncoderModel, TargetMeanEncoder
 from carecount.operators.forecast import forecast_regions as _forecast
-from carecount.plans import loading
+from carecount.plans import corrections, loading
 from carecount.schemas import FACT_YEARS, MODEL_TYPES
 from carecount.sources import store
 from carecount.sources.tables import read_star, read_table
@@ -347,3 +347,30 @@ def retrain_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
+
+def refresh_model(spark: SparkSession, tables_dir: str, visits: DataFrame | None = None) -> DataFrame:
+    """How each scenario's prediction moves once the stored visits are corrected.
+
+    ``visits`` are the corrected visits, by default those after the accepted
+    ``visit_updates``, which are written. The default model is fitted again, and saved
+    beside the first one, only when its training rows have changed.
+    """
+    scenarios, star = read_table(spark, tables_dir, "scenarios"), read_star(spark, tables_dir)
+    before = after = _model(spark, tables_dir, md.DEFAULT_MODEL)
+    if visits is None:
+        visits = corrections.apply_visit_updates(spark, tables_dir).drop("updates")
+    trained_on = md.fingerprint(fe.training_table(visits, star.plans, star.facilities, star.services))
+    refitted = trained_on != before.meta["trained_on"]
+    if refitted:
+        folder = store.work_dir(spark, tables_dir, "refreshed_models")
+        if not md.is_current(spark, folder, md.DEFAULT_MODEL, trained_on):
+            features = md.build_feature_set(visits, star.plans, star.facilities, star.services)
+            md.compare_models(spark, features, folder, model_types=(md.DEFAULT_MODEL,), trained_on=trained_on)
+        after = md.load_model(spark, folder, md.DEFAULT_MODEL)
+    scored = [
+        sc.score_batch(model, scenarios).select("scenario_id", F.col("prediction").alias(f"prediction_{when}"))
+        for model, when in ((before, "before"), (after, "after"))
+    ]
+    return scored[0].join(scored[1], "scenario_id").select(
+        "scenario_id", F.lit(refitted).alias("refitted"), "prediction_before", "prediction_after"
+    )

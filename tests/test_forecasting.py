@@ -165,3 +165,16 @@ def test_only_models_of_other_rows_are_fitted_again(spark, small_dir, monkeypatc
     modeling.saved_models(spark, small_dir)
     modeling.saved_models(spark, small_dir, ("poisson",))
     assert fitted == [("linear",)]
+
+
+def test_corrections_refit_the_model_only_when_they_change_its_rows(spark, small_dir, monkeypatch):
+    monkeypatch.setitem(md.DEFAULT_PARAMS, "random_forest", md.DEFAULT_PARAMS["random_forest"] | FEW_TREES)
+    folder = store.work_dir(spark, "tests", "models", uuid.uuid4().hex)
+    monkeypatch.setattr(modeling, "models_dir", lambda *_: folder)
+    visits = read_table(spark, small_dir, "visits")
+    same = modeling.refresh_model(spark, small_dir, visits.repartition(3, "month").withColumn("created_at", F.lit(None).cast("timestamp"))).collect()
+    assert all(not r.refitted and r.prediction_before == r.prediction_after for r in same)
+    moved = modeling.refresh_model(spark, small_dir, visits.withColumn("visit_count", F.col("visit_count") * 3)).collect()
+    assert len(moved) == len(same) == read_table(spark, small_dir, "scenarios").count() and all(r.refitted for r in moved)
+    assert all((r.prediction_before is None) == (r.prediction_after is None) for r in moved)
+    assert sum(r.prediction_after or 0 for r in moved) > 2 * sum(r.prediction_before or 0 for r in moved) > 0
