@@ -24,8 +24,8 @@ from carecount.llm.shared import read_documents
 
 #: Characters of an item for each edit allowed.
 CHARS_PER_EDIT = 20
-#: Items with fewer characters are too common to say anything about a text.
-LEAST_CHARS = 30
+#: Items with fewer characters must stand in a text as whole words and without an edit.
+SHORT = 30
 #: Items searched for in one pass over the documents; more items take more passes.
 BLOCK = 20_000
 
@@ -37,6 +37,10 @@ def plain(text: str | None) -> str:
     return NOT_A_WORD.sub(" ", (text or "").lower()).strip()
 
 
+def allowed_edits(item: str) -> int:
+    return 0 if len(item) < SHORT else len(item) // CHARS_PER_EDIT
+
+
 def edit_distance(item: str, text: str) -> int:
     """Fewest edits that turn ``item`` into some part of ``text``."""
     if item in text:
@@ -71,7 +75,10 @@ class PieceSearch:
     def _build(self) -> None:
         pieces = defaultdict(list)
         for number, (_, item) in enumerate(self.items):
-            count = len(item) // CHARS_PER_EDIT + 1
+            if len(item) < SHORT:
+                pieces[f" {item} "].append((number, len(item) + 1))
+                continue
+            count = allowed_edits(item) + 1
             ends = [len(item) * i // count for i in range(count + 1)]
             for start, end in zip(ends, ends[1:], strict=False):
                 pieces[item[start:end]].append((number, end))
@@ -84,13 +91,13 @@ class PieceSearch:
         """Numbers of the items in a text, each with its distance."""
         if self.tree is None:
             self._build()
-        content, starts = plain(text), defaultdict(set)
+        content, starts = f" {plain(text)} ", defaultdict(set)
         for last, places in self.tree.iter(content):
             for number, end in places:
                 starts[number].add(last + 1 - end)
         for number, found in starts.items():
             item = self.items[number][1]
-            budget = len(item) // CHARS_PER_EDIT
+            budget = allowed_edits(item)
             least, begin, until = budget + 1, None, -1
             for start in [*sorted(found), None]:
                 if begin is not None and (start is None or start - budget > until):
@@ -103,13 +110,14 @@ class PieceSearch:
                 yield number, least
 
 
-def find_items(documents: DataFrame, benchmark: DataFrame, block: int = BLOCK) -> DataFrame:
+def find_items(documents: DataFrame, benchmark: DataFrame, block: int = BLOCK, least_chars: int = 1) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains: ``doc_id, item_id, edits``.
 
     Texts and items are compared as lower-case words. An item may differ by one
-    edit for every ``CHARS_PER_EDIT`` of its characters; items under
-    ``LEAST_CHARS`` characters and null items are passed over. Repeated rows give
-    repeated pairs. The items are a query set: each block of them is sent to the
+    edit for every ``CHARS_PER_EDIT`` of its characters; one under ``SHORT`` characters
+    must stand there as whole words, unchanged. Null items and those without a word are passed
+    over, as are items under ``least_chars`` characters: short ones may be too common
+    to condemn a text. Repeated rows give repeated pairs. The items are a query set: each block of them is sent to the
     workers and takes one pass over the documents.
     """
     spark = documents.sparkSession
@@ -121,7 +129,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, block: int = BLOCK) -
         ]
     )
     rows = ((row.item_id, plain(row.text)) for row in benchmark.select("item_id", "text").toLocalIterator())
-    items = (row for row in rows if len(row[1]) >= LEAST_CHARS)
+    items = (row for row in rows if len(row[1]) >= max(least_chars, 1))
     found = spark.createDataFrame([], schema)
     while part := list(islice(items, block)):
         search = spark.sparkContext.broadcast(PieceSearch(part))
