@@ -30,8 +30,10 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_texts(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """Short items may stand in any text, so they reject none."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return _without(documents, contamination.find_items(documents, benchmark), "rejected-benchmark")
+    found = contamination.find_items(documents, benchmark, least_chars=contamination.SHORT)
+    return _without(documents, found, "rejected-benchmark")
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
