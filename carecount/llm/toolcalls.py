@@ -44,7 +44,8 @@ def argument_errors(calls: DataFrame, parameters: DataFrame) -> DataFrame:
     """``conv_id, call_id, errors`` of the calls whose arguments don't fit their tool.
 
     ``parameters`` has ``name, parameter, type, required`` with types as Spark
-    names them, such as STRING, BIGINT or BOOLEAN.
+    names them, such as STRING, BIGINT or BOOLEAN. DOUBLE takes every number, and an
+    optional parameter may be null.
     """
     given = calls.sparkSession.sql(
         """SELECT conv_id, call_id, name, e.key AS parameter, schema_of_variant(e.value) AS given
@@ -53,10 +54,12 @@ def argument_errors(calls: DataFrame, parameters: DataFrame) -> DataFrame:
     )
     wanted = calls.select(*CALL, "name").join(parameters, "name")
     both = given.join(wanted, [*CALL, "name", "parameter"], "full")
+    any_number = (F.col("type") == "DOUBLE") & F.col("given").rlike("^(BIGINT|DECIMAL|FLOAT)")
+    fits = (F.col("given") == F.col("type")) | any_number | ((F.col("given") == "VOID") & ~F.col("required"))
     error = (
         F.when(F.col("type").isNull(), F.concat(F.lit("unknown "), "parameter"))
         .when(F.col("given").isNull() & F.col("required"), F.concat(F.lit("missing "), "parameter"))
-        .when(F.col("given") != F.col("type"), F.concat(F.lit("wrong type of "), "parameter"))
+        .when(~fits, F.concat(F.lit("wrong type of "), "parameter"))
     )
     errors = both.withColumn("error", error).where("error is not null")
     return errors.groupBy(*CALL).agg(F.array_sort(F.collect_set("error")).alias("errors"))
