@@ -1,10 +1,10 @@
 """Link tool calls to their results and write both as canonical JSON.
 
-A conversation may use an identifier again, so the calls and results of each
-identifier are put in order and a result belongs to the call before it. A call may
-need the results of earlier calls; its level is the length of the longest such
-chain, found by repeated joins, and ordering a conversation by level puts every
-call after those it needs. Arguments are checked against the tool's parameters.
+A conversation may use an identifier again, so the uses of each identifier are
+numbered, and a hash join on identifier and use gives each call its result. A call
+may need the results of earlier calls; its level is the length of the longest such
+chain. Repeated joins halve the chains, and ordering a conversation by level puts
+every call after those it needs. Arguments are checked against the tool's parameters.
 Only rows with the same conversation and identifier are brought together in one task.
 """
 
@@ -18,26 +18,56 @@ from carecount.llm.shared import saved
 CALL = ["conv_id", "call_id"]
 
 
+def _bypassed(links: DataFrame, most: int) -> DataFrame:
+    """``links`` in which calls with at most one open link are passed by.
+
+    A link to such a call becomes a link to what that call needs, and a floor for the
+    level. There are never more links than before, and a chain loses half its length.
+    """
+    is_open = F.col("needed_id").isNotNull()
+    calls = links.groupBy(*CALL).agg(
+        F.count("needed_id").alias("open"),
+        F.max(F.when(~is_open, F.col("steps"))).alias("floor"),
+        F.max(F.when(is_open, F.struct("needed_id", "steps"))).alias("next"),
+    )
+    passable = calls.where("open <= 1").select("conv_id", F.col("call_id").alias("needed_id"), "floor", "next")
+    nothing = F.lit(None).cast(links.schema["needed_id"].dataType)
+
+    def link(to: Column, steps: Column, moved: bool) -> Column:
+        endless = steps >= most
+        return F.struct(F.when(~endless, to).alias("needed_id"), F.least(steps, F.lit(most)).alias("steps"), F.lit(moved).alias("moved"))
+
+    steps = F.col("steps")
+    onward = F.when(F.col("next").isNotNull(), link(F.col("next.needed_id"), steps + F.col("next.steps"), True))
+    instead = F.when(F.col("floor").isNull(), F.array(link(F.col("needed_id"), steps, False))).otherwise(
+        F.array_compact(F.array(link(nothing, steps + F.col("floor"), True), onward))
+    )
+    taken = links.where(is_open).join(passable, ["conv_id", "needed_id"], "left").select(*CALL, F.inline(instead))
+    floors = links.where(~is_open).select(*CALL, "needed_id", "steps", F.lit(False).alias("moved"))
+    return taken.unionByName(floors).groupBy(*CALL, "needed_id").agg(F.max("steps").alias("steps"), F.max("moved").alias("moved"))
+
+
 def call_levels(calls: DataFrame, needs: DataFrame) -> DataFrame:
     """``conv_id, call_id, level`` of every call; null for calls on a cycle or behind one.
 
     ``needs`` has ``conv_id, call_id, needed_id``. Needs that name no call of the
-    conversation count for nothing.
+    conversation count for nothing. A link says that a call lies ``steps`` levels above
+    the one it needs, or above 0. A path with as many steps as a conversation has
+    calls met one of them twice. Chains and trees take a logarithmic number of rounds;
+    where calls need several calls that need several themselves, a round settles at least one level.
     """
     known = calls.select(*CALL).distinct()
     edges = needs.select(*CALL, "needed_id").distinct().join(known.withColumnRenamed("call_id", "needed_id"), ["conv_id", "needed_id"])
-    edges = saved(edges, "call-needs")
-    done = saved(known.join(edges, CALL, "left_anti").withColumn("level", F.lit(0)), "call-levels")
-    levels, waiting, level = done, edges, 0
-    while not done.isEmpty():
-        level += 1
-        met = done.select("conv_id", F.col("call_id").alias("needed_id"))
-        # A call whose last open need was met in this round gets this round's level.
-        rest = saved(waiting.join(met, ["conv_id", "needed_id"], "left_anti"), "call-needs")
-        ready = waiting.join(met, ["conv_id", "needed_id"], "left_semi").select(*CALL).distinct()
-        done = saved(ready.join(rest, CALL, "left_anti").withColumn("level", F.lit(level)), "call-levels")
-        levels, waiting = levels.unionByName(done), rest
-    return known.join(levels, CALL, "left")
+    floors = known.select(*CALL, F.lit(None).cast(known.schema["call_id"].dataType).alias("needed_id"), F.lit(0).alias("steps"))
+    links = saved(floors.unionByName(edges.select(*CALL, "needed_id", F.lit(1).alias("steps"))), "call-links")
+    most = links.where("needed_id is null").groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    moving = not links.where("needed_id is not null").isEmpty()
+    while moving:
+        links = saved(_bypassed(links, most), "call-links")
+        left = links.agg(F.count("needed_id").alias("open"), F.max("moved").alias("moved")).first()
+        moving = left.open > 0 and left.moved
+    level = F.when((F.count("needed_id") == 0) & (F.max("steps") < most), F.max("steps"))
+    return links.groupBy(*CALL).agg(level.alias("level"))
 
 
 def argument_errors(calls: DataFrame, parameters: DataFrame) -> DataFrame:
@@ -66,7 +96,7 @@ def argument_errors(calls: DataFrame, parameters: DataFrame) -> DataFrame:
 
 
 def _in_order(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """Calls and results with the number of the identifier's use and the rows before and after.
+    """Calls and results with the number of the identifier's use and the row before.
 
     Within a turn, calls come before results. Results without a turn come last.
     """
@@ -79,7 +109,6 @@ def _in_order(calls: DataFrame, results: DataFrame) -> DataFrame:
         "*",
         F.count_if("is_call").over(same.rowsBetween(Window.unboundedPreceding, 0)).alias("use"),
         F.lag(F.struct("is_call", "turn")).over(same).alias("before"),
-        F.lead(F.struct("is_call", "content")).over(same).alias("after"),
     )
 
 
@@ -109,11 +138,13 @@ def link_calls(calls: DataFrame, results: DataFrame, needs: DataFrame, parameter
     uses = rows.where("is_call").select(*CALL, "use", "turn")
     use = F.struct("call_id", "use")
     parsed = rows.where("is_call").withColumns({"call_id": use, "arguments": F.try_parse_json("written")})
-    linked = parsed.join(call_levels(uses.withColumn("call_id", use), _needed_uses(uses, needs)), CALL, "left").join(
+    # The first result after a call has the number of its use.
+    answers = rows.where("not is_call and before.is_call").select("conv_id", F.struct("call_id", "use").alias("call_id"), F.struct("content").alias("answer"))
+    linked = parsed.join(answers.hint("shuffle_hash"), CALL, "left").join(call_levels(uses.withColumn("call_id", use), _needed_uses(uses, needs)), CALL, "left").join(
         argument_errors(parsed, parameters), CALL, "left"
     )
     is_object = F.coalesce(F.schema_of_variant("arguments").startswith("OBJECT"), F.lit(False))
-    answered = F.coalesce(~F.col("after.is_call"), F.lit(False))
+    answered = F.col("answer").isNotNull()
     repeated = F.coalesce(F.col("before.is_call"), F.lit(False)) & F.col("before.turn").eqNullSafe(F.col("turn"))
     known = parameters.select(F.col("name").alias("tool")).distinct()
     none = F.array().cast("array<string>")
@@ -125,8 +156,7 @@ def link_calls(calls: DataFrame, results: DataFrame, needs: DataFrame, parameter
         F.when(repeated, F.array(F.lit("repeated identifier"))).otherwise(none),
         F.coalesce("errors", none),
     )
-    result = F.when(answered, F.col("after.content")).alias("result")
-    record = F.struct("arguments", F.col("call_id.call_id").alias("id"), "name", result)
+    record = F.struct("arguments", F.col("call_id.call_id").alias("id"), "name", F.col("answer.content").alias("result"))
     checked = linked.join(known, F.col("name") == F.col("tool"), "left").select(
         "conv_id", F.col("call_id.call_id").alias("call_id"), "turn", "level",
         (F.size(problems) == 0).alias("valid"), problems.alias("errors"), F.to_json(record).alias("json"),
