@@ -29,9 +29,11 @@ from carecount.llm.shared import read_documents, saved
 
 LENGTH = 400
 PIECE = 32
-#: Different slices under one anchor that one block may hold, and bytes at which a block is full.
-BLOCK_SLICES = 3_000
+#: Different slices under one anchor that one block may hold, and bytes at which a block is full. A slice has at
+#: most 768 bytes and a separator, so a block has under 2^21 symbols and three of its positions fit a 64-bit number.
+BLOCK_SLICES = 1_300
 BLOCK_BYTES = 1 << 20
+PLACE_BITS = 21
 #: Starts in the shorter slices into which those with a very common anchor are cut, step by step.
 SHORTER = (93, 24, 6, 1)
 CHUNK = 1 << 20
@@ -84,42 +86,43 @@ def repeated_starts(texts: list[bytes]) -> np.ndarray:
     k = len(texts)
     joined = np.concatenate([np.append(np.frombuffer(t, np.uint8).astype(np.int64) + k, i) for i, t in enumerate(texts)])
     n, base = len(joined), k + 256
-    # Ranks of the suffixes by their first 4, 8, 16 ... symbols, until all of them differ.
-    padded = np.append(joined, np.zeros(4, np.int64))
-    key = ((padded[:n] * base + padded[1 : n + 1]) * base + padded[2 : n + 2]) * base + padded[3 : n + 3]
-    ranks, width = [], 4
-    while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        steps = np.concatenate([[0], ordered[1:] != ordered[:-1]]).cumsum()
-        rank = np.empty(n, np.int64)
-        rank[order] = steps
+    # Ranks of the suffixes by their first 3, 6, 12 ... symbols, until all of them differ. A rank is the
+    # first slot of its equals, so only those that are still tied are sorted again, each in its slots. Tied
+    # suffixes have no separator in the compared part and go on behind it. Numbers that hold rank and
+    # position sort much faster than positions by rank.
+    padded = np.append(joined, [0, 0])
+    key = (padded[:n] * base + padded[1 : n + 1]) * base + padded[2:]
+    order, rank = np.empty(n, np.int64), np.empty(n, np.int64)
+    ranks, width, slots, tied = [], 3, np.arange(n), np.arange(n)
+    while len(slots):
+        key = np.sort(key << PLACE_BITS | tied)
+        key, tied = key >> PLACE_BITS, key & ((1 << PLACE_BITS) - 1)
+        order[slots] = tied
+        first = np.append(True, key[1:] != key[:-1])
+        rank[tied] = np.maximum.accumulate(np.where(first, slots, 0))
         ranks.append((width, rank.astype(np.int32)))
-        if steps[-1] == n - 1:
-            break
-        key = rank * (n + 1)
-        key[: n - width] += rank[width:] + 1
+        again = ~(first & np.append(first[1:], True))
+        slots, tied = slots[again], tied[again]
+        key = rank[tied] << PLACE_BITS | rank[(tied + width) % n]
         width *= 2
     before = joined[order - 1]
-    heads = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
-    place = np.empty(n, np.int64)
-    place[order] = np.arange(n)
-    previous = order[place - 1]
+    heads = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
+    previous = np.empty(n, np.int64)
+    previous[order] = np.roll(order, 1)
 
     # Only the positions in front of run heads are measured.
-    sampled = np.unique(np.append((order[heads] - 1) % n, n - 1))
-    one, two = sampled.copy(), previous[sampled].copy()
-    two[place[sampled] == 0] = n
-    length = np.zeros(len(sampled), np.int64)
-    for width, rank in [*reversed(ranks), (1, joined), (1, joined), (1, joined)]:
-        inside = (one < n) & (two < n)
-        equal = np.zeros(len(one), bool)
-        equal[inside] = rank[one[inside]] == rank[two[inside]]
-        one, two, length = one + width * equal, two + width * equal, length + width * equal
-    behind = np.searchsorted(sampled, np.arange(n))
-    matched = length[behind] + sampled[behind] - np.arange(n)
+    measured = np.zeros(n, bool)
+    measured[order[heads] - 1] = measured[-1] = True
+    sampled = np.flatnonzero(measured)
+    one, two = sampled.copy(), previous[sampled]
+    for width, rank in [*reversed(ranks), (1, joined), (1, joined)]:
+        step = width * (rank[one] == rank[two])
+        one += step
+        two += step
+    # A match that reaches a place reaches it from every position since the last measured one.
+    matched = np.repeat(one, np.diff(sampled, prepend=-1)) - np.arange(n)
     ends = np.flatnonzero(joined < k)
-    room = ends[np.searchsorted(ends, np.arange(n))] - np.arange(n)
+    room = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(n)
     twice = (matched >= LENGTH) & (room >= LENGTH)
     twice[previous[twice]] = True
     return twice
