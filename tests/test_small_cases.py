@@ -272,6 +272,12 @@ def test_fit_layout_does_not_depend_on_the_input_splits(spark):
     assert layout(1) == layout(7)
 
 
+def test_fit_partitions_grow_slower_than_the_rows():
+    from carecount.sources import store
+
+    assert [store.fit_partitions(n) for n in (0, 480_000, 4_800_000, 48_000_000, 288_000_000)] == [8, 10, 24, 24, 144]
+
+
 def test_sample_keeps_the_smallest_draws(spark):
     rows = spark.range(1000).selectExpr("id DIV 10 AS visit_id")
     draws = rows.select(salted_hash(features.SAMPLE_SALT, "visit_id").alias("draw"), "visit_id").collect()
