@@ -299,3 +299,12 @@ def test_reports_take_a_date_range(spark, small_dir):
     assert {r.period for r in reports.trend_monthly(spark, small_dir, start=start).collect()} == {last}
     until = reports.visit_totals(spark, small_dir, end=datetime.date(int(first[:4]), int(first[5:7]), 1)).first()
     assert until.total_visits == months[first]
+
+
+def test_series_history_reads_its_window_once_for_all_rows(spark):
+    rows = spark.range(20).selectExpr("id AS visit_id", "2024 AS year", "1 AS month", "'a' AS series", "id AS visit_count")
+    found = features.series_history(rows, key=("series",), chunk=8)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # The window over the rows stands once for the rows and once for the last counts of each bucket.
+    assert plan.count("row_number()") == 2
+    assert {r.visit_id: r.lag_1 for r in found.collect()} == {i: float(max(i - 1, 0)) for i in range(20)}
