@@ -68,3 +68,8 @@ def test_a_fit_keeps_a_few_bytes_for_each_row(spark, rows):
 def test_no_rows_are_an_error(rows):
     with pytest.raises(ValueError):
         trees.fit_forest(rows.where("label < 0"), ["a"], "label", numTrees=2, **SETTINGS)
+
+
+def test_small_tables_are_boosted_with_few_tasks():
+    """Every pass starts all tasks anew, which took longer than adding up the rows of a small table."""
+    assert [trees.boosting_tasks(n, parts) for n, parts in ((1, 8), (48_000, 8), (480_000, 10), (48_000_000, 24))] == [1, 1, 3, 24]
