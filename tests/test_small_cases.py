@@ -308,3 +308,16 @@ def test_series_history_reads_its_window_once_for_all_rows(spark):
     # The window over the rows stands once for the rows and once for the last counts of each bucket.
     assert plan.count("row_number()") == 2
     assert {r.visit_id: r.lag_1 for r in found.collect()} == {i: float(max(i - 1, 0)) for i in range(20)}
+
+
+def test_series_history_keeps_no_array_for_each_row(spark):
+    """Lists of earlier counts for every row took most of the time of the feature table."""
+    counts = [3, None, 5, 7, None, 11, 13, 17]
+    rows = spark.createDataFrame([(i, 2024, 1, "a", n) for i, n in enumerate(counts)], "visit_id long, year int, month int, series string, visit_count int")
+    found = features.series_history(rows, key=("series",), chunk=3)
+    # Only the last counts of whole buckets are collected.
+    assert found._jdf.queryExecution().analyzed().toString().count("collect_list(") == 1
+    mean = lambda known: sum(known) / len(known) if known else 0.0
+    for r in found.collect():
+        before = [[n for n in counts[max(0, r.visit_id - k) : r.visit_id] if n is not None] for k in (1, 3, 6)]
+        assert [r.lag_1, r.rolling_mean_3, r.rolling_mean_6] == [mean(b) for b in before]
