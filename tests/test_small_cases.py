@@ -11,6 +11,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from carecount.functions import text
 from carecount.functions.hashing import salted_hash
 from carecount.operators import clean, describe, features, load, scoring, search, validate
 from carecount.operators.encoders import OrdinalEncoder, PopulationScaler, TargetMeanEncoder
@@ -321,3 +322,12 @@ def test_series_history_keeps_no_array_for_each_row(spark):
     for r in found.collect():
         before = [[n for n in counts[max(0, r.visit_id - k) : r.visit_id] if n is not None] for k in (1, 3, 6)]
         assert [r.lag_1, r.rolling_mean_3, r.rolling_mean_6] == [mean(b) for b in before]
+
+
+def test_edges_are_stripped_without_a_search_of_the_whole_text(spark):
+    """A pattern for trailing space was tried at every character of every cell."""
+    spaces = [chr(i) for i in range(1, 0x10000) if chr(i).isspace()]
+    rows = spark.createDataFrame([(f"{c}\u00a0a{c}b{c} ",) for c in [*spaces, "\u200b", "\ufeff", "ñ"]], "cell string")
+    found = rows.select("cell", text.strip("cell").alias("stripped"))
+    assert all(r.stripped == r.cell.strip() for r in found.collect())
+    assert "regexp" not in found._jdf.queryExecution().analyzed().toString()
