@@ -324,6 +324,16 @@ def test_series_history_keeps_no_array_for_each_row(spark):
         assert [r.lag_1, r.rolling_mean_3, r.rolling_mean_6] == [mean(b) for b in before]
 
 
+def test_series_history_shuffles_the_rows_once(spark):
+    """The last counts of each bucket need fewer columns, and were read from a second shuffle of all rows."""
+    rows = spark.range(20).selectExpr("id AS visit_id", "2024 AS year", "1 AS month", "'a' AS series", "CAST(id AS string) AS level", "id AS visit_count")
+    found = features.series_history(rows, key=("series",), chunk=8)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("ReusedExchange") == 1
+
+
 def test_edges_are_stripped_without_a_search_of_the_whole_text(spark):
     """A pattern for trailing space was tried at every character of every cell."""
     spaces = [chr(i) for i in range(1, 0x10000) if chr(i).isspace()]
